@@ -7,6 +7,8 @@ delivered tables, run the operators and return the result as a DataFrame
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from townpulse import settings
 from townpulse.operators import lakehouse as lh
 from townpulse.operators import validation as v
 from townpulse.sources import tables
+from townpulse.sources.sinks import bronze_append, export_csv, publish_table, read_exported_csv
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,3 +110,76 @@ def age_by_two_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
         "load_batch_id", "file_row", birth.alias("birth_date"),
         age_years(birth, as_of).alias("age_years"), age_months_method(birth, as_of).alias("age_months_method"),
     )
+
+
+def _written_parquet(spark: SparkSession, path: str) -> DataFrame | None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return spark.read.parquet(path) if fs.exists(p) else None
+
+
+def bronze_append_new(spark: SparkSession, raw: DataFrame, bronze_path: str, loaded_at: str | None = None) -> None:
+    """Append delivered rows to bronze unless their (batch, row) is already there, so reruns add nothing."""
+    rows = lh.bronze_rows(raw, loaded_at)
+    existing = _written_parquet(spark, bronze_path)
+    if existing is not None:
+        rows = rows.join(existing.select("load_batch_id", "file_row").distinct(), ["load_batch_id", "file_row"], "left_anti")
+    bronze_append(rows, bronze_path)
+
+
+def bronze_to_gold_refresh(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Append raw rows to bronze, rebuild silver and publish the gold tables and views.
+
+    Returns the unemployment gold table as published.
+    """
+    lake = lake_dir or settings.run_dir(spark, "lakehouse")
+    bronze_path = os.path.join(lake, "bronze", "job_seekers")
+    bronze_append_new(spark, tables.seekers(spark, tables_dir), bronze_path)
+    bronze = spark.read.parquet(bronze_path)
+    silver = publish_table(
+        lh.silver_table(bronze, tables.townships(spark, tables_dir), settings.as_of(spark)),
+        "silver_job_seekers", os.path.join(lake, "silver", "job_seekers"),
+    )
+    gold = {
+        "gold_unemployment_by_township": lh.gold_unemployment(silver),
+        "gold_skills_training_demand": lh.gold_training_demand(silver),
+        "gold_digital_access": lh.gold_digital_access(silver),
+    }
+    published = {name: publish_table(df, name, os.path.join(lake, "gold", name)) for name, df in gold.items()}
+    views = lh.gold_summary_views(*published.values())
+    for view in (lh.VIEW_UNEMPLOYMENT, lh.VIEW_TRAINING, lh.VIEW_DIGITAL):
+        views.filter(F.col("view_name") == view).createOrReplaceTempView(view)
+    for name, df in published.items():
+        export_csv(df, os.path.join(lake, "export", name), single_file=True)
+    return published["gold_unemployment_by_township"]
+
+
+def gold_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Headed CSV exports of the gold tables, accepted and rejected rows and the quality report."""
+    target = out_dir or settings.run_dir(spark, "exports")
+    silver = _silver(spark, tables_dir)
+    validated = v.validate_surveys(tables.seekers(spark, tables_dir), tables.townships(spark, tables_dir), settings.as_of(spark))
+    rows = validated.select(
+        "load_batch_id", "file_row", "respondent_id",
+        F.array_join("validation_errors", ";").alias("validation_errors"), "validation_status",
+    )
+    accepted, rejected = v.split_accepted(rows)
+    exports = {
+        "gold_unemployment": (lh.gold_unemployment(silver), True),
+        "gold_training_demand": (lh.gold_training_demand(silver), True),
+        "gold_digital_access": (lh.gold_digital_access(silver), True),
+        "accepted_rows": (accepted, False),
+        "rejected_rows": (rejected, False),
+        "quality_report": (v.quality_report(validated), True),
+    }
+    counts = []
+    for name, (df, single) in exports.items():
+        path = os.path.join(target, name)
+        export_csv(df, path, single_file=single)
+        back = read_exported_csv(spark, path, df.schema)
+        counts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("export_name"), "row_count"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
