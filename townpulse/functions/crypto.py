@@ -22,7 +22,7 @@ from townpulse.functions.text import col_, strip
 _BLOCK = 64  # SHA-256 block size in bytes
 
 # Keys that are examples or fillers, never real secrets.
-_PLACEHOLDER_WORDS = ("changeme", "change_me", "placeholder", "default", "example", "secret", "dev-key", "your-key")
+_PLACEHOLDER_WORDS = ("changeme", "change_me", "change-me", "placeholder", "example", "your-key", "your-secret", "dev-key")
 
 
 class MissingSecretError(ValueError):
