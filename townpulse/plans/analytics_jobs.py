@@ -86,7 +86,7 @@ def slice_measures(spark: SparkSession, tables_dir: str, **filters) -> DataFrame
 
 def township_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Township table with a recomputed total row."""
-    star = build_star(spark, tables_dir)
+    star = build_star(spark, tables_dir, materialize=True)
     return db.township_matrix(star.submissions, star.persons, settings.as_of(spark))
 
 
@@ -141,7 +141,7 @@ def literacy_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def readiness_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Township readiness rates and device use by literacy level."""
-    star = build_star(spark, tables_dir)
+    star = build_star(spark, tables_dir, materialize=True)
     return db.readiness_matrix(star.submissions, star.persons, settings.as_of(spark))
 
 

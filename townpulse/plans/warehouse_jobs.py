@@ -32,11 +32,14 @@ class Star:
     surveys: DataFrame
 
 
-def build_star(spark: SparkSession, tables_dir: str, protect: bool = False) -> Star:
+def build_star(spark: SparkSession, tables_dir: str, protect: bool = False, materialize: bool = False) -> Star:
     """Accepted submissions typed into dimensions and facts.
 
     With ``protect`` the identifier hashes and encrypted names are computed
-    (and their secrets required); analytic jobs leave them out.
+    (and their secrets required); analytic jobs leave them out. Jobs that
+    read the star in many branches pass ``materialize`` so the typed
+    submissions are checkpointed to the shared folder once instead of being
+    re-derived from the raw rows in every branch.
     """
     as_of = settings.as_of(spark)
     tc = tables.townships(spark, tables_dir)
@@ -46,6 +49,9 @@ def build_star(spark: SparkSession, tables_dir: str, protect: bool = False) -> S
         hmac = require_secret(settings.hmac_secret(spark), "hashing secret").decode()
         aes = require_aes_key(settings.aes_key(spark))
     subs = wh.typed_submissions(accepted, tc, as_of, hmac, aes)
+    if materialize:
+        settings.ensure_checkpoint_dir(spark)
+        subs = subs.checkpoint(eager=True)
     state = wh.merge_persons(None, subs)
     return Star(
         submissions=subs,
@@ -232,7 +238,7 @@ def audit_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _warehouse_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    star = build_star(spark, tables_dir)
+    star = build_star(spark, tables_dir, materialize=True)
     distinct = v.distinct_submissions(tables.seekers(spark, tables_dir))
     return {
         "township_codes": tables.townships(spark, tables_dir),
@@ -259,13 +265,13 @@ def constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Primary-key, unique and foreign-key violations."""
-    star = build_star(spark, tables_dir, protect=True)
+    star = build_star(spark, tables_dir, protect=True, materialize=True)
     return au.check_keys(star.locations, star.persons, star.employment, star.surveys)
 
 
 def scheduled_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One violation count per audit check, with pass/fail."""
-    star = build_star(spark, tables_dir, protect=True)
+    star = build_star(spark, tables_dir, protect=True, materialize=True)
     as_of = settings.as_of(spark)
     counts = [
         au.audit_consent(star.persons).agg(F.count(F.lit(1)).alias("violations")).select(F.lit("consent_false").alias("check_name"), "violations"),
