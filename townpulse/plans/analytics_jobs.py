@@ -68,13 +68,16 @@ def kpi_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline measures over the whole star, plus internet access from gold."""
     star = build_star(spark, tables_dir)
-    m = ms.all_measures(star.submissions, star.persons, [], settings.as_of(spark)).withColumn("_k", F.lit(1))
-    internet = gold_digital_totals(spark, tables_dir).select(F.col("internet_rate").alias("internet_access_rate")).withColumn("_k", F.lit(1))
-    # Both sides are single rows; joined on a constant key.
-    return m.join(internet, "_k", "left").select(
+    cols = [
         "total_job_seekers", "total_survey_responses", "unemployed_count", "unemployment_rate",
-        "long_term_unemployed", "youth_unemployment_rate", "matric_or_higher_rate", "smartphone_rate",
-        "avg_quality_score", F.coalesce("internet_access_rate", F.lit(0.0)).alias("internet_access_rate"),
+        "long_term_unemployed", "youth_unemployment_rate", "matric_or_higher_rate", "smartphone_rate", "avg_quality_score",
+    ]
+    m = ms.all_measures(star.submissions, star.persons, [], settings.as_of(spark)).select(*cols)
+    internet = gold_digital_totals(spark, tables_dir).select(F.col("internet_rate").alias("internet_access_rate"))
+    # Two single-row results side by side: stack them and keep each column's one value.
+    both = m.unionByName(internet, allowMissingColumns=True)
+    return both.agg(
+        *[F.max(c).alias(c) for c in cols], F.coalesce(F.max("internet_access_rate"), F.lit(0.0)).alias("internet_access_rate")
     )
 
 
