@@ -119,3 +119,15 @@ def test_highest_risk_lists_ties(spark):
     assert (row["townships"], row["top_rate"]) == ("A, B", 60.0)
     empty = lh.highest_risk_township(g.limit(0)).first()
     assert empty["townships"] is None and empty["top_rate"] is None
+
+
+def test_late_delivery_report(spark, sf001):
+    out = lakehouse_jobs.late_delivery_report(spark, sf001)
+    raw = spark.read.parquet(f"{sf001}/seeker_submissions.parquet").dropDuplicates(["load_batch_id", "file_row"])
+    assert out.agg(F.sum("rows")).first()[0] == raw.count()
+    pdf = raw.select("received_at", "survey_date").toPandas()
+    dates = pd.to_datetime(pdf["survey_date"], format="%Y-%m-%d", errors="coerce")
+    late = ((pd.to_datetime(pdf["received_at"]).dt.normalize().dt.tz_localize(None) - dates).dt.days >= 15).sum()
+    got = out.agg(F.sum("late_rows")).first()[0]
+    # Other accepted layouts (yyyy/MM/dd, dd/MM/yyyy) can only add late rows.
+    assert got >= late

@@ -183,3 +183,27 @@ def gold_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Days after the survey date from which a delivered row counts as late.
+LATE_AFTER_DAYS = 15
+
+
+def late_delivery_report(spark: SparkSession, tables_dir: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per delivered file: rows, rows arriving late after their survey date, and the longest delay.
+
+    Helps chase field teams whose files arrive weeks after the interviews.
+    Rows whose survey date does not parse are counted but never late.
+    """
+    from townpulse.functions.dates import parse_date
+    from townpulse.functions.numbers import ratio
+
+    rows = v.distinct_submissions(tables.seekers(spark, tables_dir))
+    delay = F.datediff(F.to_date("received_at"), parse_date("survey_date"))
+    per_file = rows.groupBy("source_file", "load_batch_id").agg(
+        F.min("received_at").alias("received_at"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.when(delay >= late_after_days, 1).otherwise(0)).cast("long").alias("late_rows"),
+        F.max(delay).alias("max_delay_days"),
+    )
+    return per_file.withColumn("late_share", ratio("late_rows", "rows"))
