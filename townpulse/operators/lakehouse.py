@@ -126,9 +126,24 @@ def silver_rows(raw: DataFrame, township_codes: DataFrame, as_of: str | None = N
     ).drop("township_listed")
 
 
-def silver_table(raw: DataFrame, township_codes: DataFrame, as_of: str | None = None) -> DataFrame:
-    """The silver table: latest row per hashed national ID (null hashes form one group)."""
-    return latest_by(silver_rows(raw, township_codes, as_of), "id_number_hash", "id_number_hash")
+# Silver columns the gold tables read.
+GOLD_INPUT_COLUMNS = (
+    "id_number_hash", "township", "silver_status", "currently_employed_bool", "months_unemployed_int", "age",
+    "preferred_training_area", "training_interest_text", "has_smartphone_text", "has_internet_access_text",
+    *LINEAGE_COLUMNS,
+)
+
+
+def silver_table(raw: DataFrame, township_codes: DataFrame, as_of: str | None = None, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The silver table: latest row per hashed national ID (null hashes form one group).
+
+    ``columns`` narrows the rows before the latest-row aggregate, so jobs that
+    need a few fields neither compute nor shuffle the rest.
+    """
+    rows = silver_rows(raw, township_codes, as_of)
+    if columns is not None:
+        rows = rows.select(*columns)
+    return latest_by(rows, "id_number_hash", "id_number_hash")
 
 
 SILVER_SNAPSHOT_COLUMNS = (

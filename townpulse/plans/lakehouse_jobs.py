@@ -19,9 +19,9 @@ from townpulse.sources import tables
 from townpulse.sources.sinks import bronze_append, export_csv, publish_table, read_exported_csv
 
 
-def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _silver(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = lh.GOLD_INPUT_COLUMNS) -> DataFrame:
     return lh.silver_table(
-        tables.seekers(spark, tables_dir), tables.townships(spark, tables_dir), settings.as_of(spark)
+        tables.seekers(spark, tables_dir), tables.townships(spark, tables_dir), settings.as_of(spark), columns
     )
 
 
@@ -48,7 +48,8 @@ def national_id_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest cleaned, masked row per hashed national ID with its silver status."""
-    return lh.silver_snapshot(_silver(spark, tables_dir))
+    cols = tuple(dict.fromkeys((*lh.SILVER_SNAPSHOT_COLUMNS, *lh.GOLD_INPUT_COLUMNS)))
+    return lh.silver_snapshot(_silver(spark, tables_dir, cols))
 
 
 def latest_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
