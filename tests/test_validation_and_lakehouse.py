@@ -131,3 +131,9 @@ def test_late_delivery_report(spark, sf001):
     got = out.agg(F.sum("late_rows")).first()[0]
     # Other accepted layouts (yyyy/MM/dd, dd/MM/yyyy) can only add late rows.
     assert got >= late
+
+
+def test_quality_report_matches_sql(spark, sf01):
+    want = duck(sf01, "quality_report")
+    got = lakehouse_jobs.quality_report(spark, sf01).toPandas()
+    assert sorted(zip(got["metric"], got["value"])) == sorted(zip(want["metric"], want["value"]))
