@@ -137,3 +137,16 @@ def test_quality_report_matches_sql(spark, sf01):
     want = duck(sf01, "quality_report")
     got = lakehouse_jobs.quality_report(spark, sf01).toPandas()
     assert sorted(zip(got["metric"], got["value"])) == sorted(zip(want["metric"], want["value"]))
+
+
+def test_source_file_quality_matches_sql(spark, sf01):
+    from townpulse.plans import analytics_jobs
+
+    cols = ["source_file", "received", "accepted", "rejected", "acceptance_rate_pct", "top_error"]
+    want = duck(sf01, "source_file_quality")[cols]
+    got = analytics_jobs.source_file_quality(spark, sf01).toPandas()[cols]
+
+    def rows(df):
+        return sorted(tuple(None if (isinstance(x, float) and x != x) else x for x in r) for r in df.itertuples(index=False))
+
+    assert rows(got) == rows(want)
