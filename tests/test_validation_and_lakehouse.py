@@ -150,3 +150,12 @@ def test_source_file_quality_matches_sql(spark, sf01):
         return sorted(tuple(None if (isinstance(x, float) and x != x) else x for x in r) for r in df.itertuples(index=False))
 
     assert rows(got) == rows(want)
+
+
+def test_unemployment_by_township_matches_sql(spark, sf01):
+    from townpulse.plans import warehouse_jobs
+
+    cols = ["township_name", "total_people", "unemployed_count", "unemployment_rate"]
+    want = duck(sf01, "unemployment_by_township")[cols]
+    got = warehouse_jobs.unemployment_by_township(spark, sf01).toPandas()[cols]
+    assert sorted(got.itertuples(index=False)) == sorted(want.itertuples(index=False))
