@@ -159,3 +159,9 @@ def test_unemployment_by_township_matches_sql(spark, sf01):
     want = duck(sf01, "unemployment_by_township")[cols]
     got = warehouse_jobs.unemployment_by_township(spark, sf01).toPandas()[cols]
     assert sorted(got.itertuples(index=False)) == sorted(want.itertuples(index=False))
+
+
+def test_gold_digital_access_matches_sql(spark, sf01):
+    want = duck(sf01, "gold_digital_access").sort_values("township", na_position="first").reset_index(drop=True)
+    got = lakehouse_jobs.gold_digital_access(spark, sf01).toPandas().sort_values("township", na_position="first").reset_index(drop=True)
+    pd.testing.assert_frame_equal(got, want, check_dtype=False)
