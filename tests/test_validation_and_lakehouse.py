@@ -165,3 +165,10 @@ def test_gold_digital_access_matches_sql(spark, sf01):
     want = duck(sf01, "gold_digital_access").sort_values("township", na_position="first").reset_index(drop=True)
     got = lakehouse_jobs.gold_digital_access(spark, sf01).toPandas().sort_values("township", na_position="first").reset_index(drop=True)
     pd.testing.assert_frame_equal(got, want, check_dtype=False)
+
+
+def test_gold_training_demand_matches_sql(spark, sf01):
+    keys = ["township", "preferred_training_area"]
+    want = duck(sf01, "gold_training_demand").sort_values(keys, na_position="first").reset_index(drop=True)
+    got = lakehouse_jobs.gold_training_demand(spark, sf01).toPandas().sort_values(keys, na_position="first").reset_index(drop=True)
+    pd.testing.assert_frame_equal(got, want, check_dtype=False)
