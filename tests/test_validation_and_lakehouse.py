@@ -172,3 +172,15 @@ def test_gold_training_demand_matches_sql(spark, sf01):
     want = duck(sf01, "gold_training_demand").sort_values(keys, na_position="first").reset_index(drop=True)
     got = lakehouse_jobs.gold_training_demand(spark, sf01).toPandas().sort_values(keys, na_position="first").reset_index(drop=True)
     pd.testing.assert_frame_equal(got, want, check_dtype=False)
+
+
+def test_category_shares_matches_sql(spark, sf01):
+    from townpulse.plans import analytics_jobs
+
+    want = duck(sf01, "category_shares")
+    got = analytics_jobs.category_shares(spark, sf01).toPandas()
+
+    def rows(df):
+        return sorted((r.dimension, r.value or "", r.rows, round(r.share, 12)) for r in df.itertuples(index=False))
+
+    assert rows(got) == rows(want)
