@@ -184,3 +184,13 @@ def test_category_shares_matches_sql(spark, sf01):
         return sorted((r.dimension, r.value or "", r.rows, round(r.share, 12)) for r in df.itertuples(index=False))
 
     assert rows(got) == rows(want)
+
+
+def test_latest_per_person_matches_sql(spark, sf01):
+    want = duck(sf01, "latest_per_person")
+    got = lakehouse_jobs.latest_per_person(spark, sf01).toPandas()
+
+    def rows(df):
+        return sorted((r.person_id or "", r.respondent_id, int(r.load_batch_id), int(r.file_row)) for r in df.itertuples(index=False))
+
+    assert rows(got) == rows(want)
