@@ -194,3 +194,13 @@ def test_latest_per_person_matches_sql(spark, sf01):
         return sorted((r.person_id or "", r.respondent_id, int(r.load_batch_id), int(r.file_row)) for r in df.itertuples(index=False))
 
     assert rows(got) == rows(want)
+
+
+def test_national_id_screen_matches_sql(spark, sf01):
+    want = duck(sf01, "national_id_screen")
+    got = lakehouse_jobs.national_id_screen(spark, sf01).toPandas()
+
+    def rows(df):
+        return sorted((int(r.load_batch_id), int(r.file_row), r.id_number or "", bool(r.id_valid)) for r in df.itertuples(index=False))
+
+    assert rows(got) == rows(want)
