@@ -204,3 +204,15 @@ def test_national_id_screen_matches_sql(spark, sf01):
         return sorted((int(r.load_batch_id), int(r.file_row), r.id_number or "", bool(r.id_valid)) for r in df.itertuples(index=False))
 
     assert rows(got) == rows(want)
+
+
+def test_duration_histogram_matches_sql(spark, sf01):
+    from townpulse.plans import analytics_jobs
+
+    want = duck(sf01, "duration_histogram")
+    got = analytics_jobs.duration_histogram(spark, sf01).toPandas()
+
+    def rows(df):
+        return sorted((r.kind, r.bucket or "", int(r.facts)) for r in df.itertuples(index=False))
+
+    assert rows(got) == rows(want)
