@@ -216,3 +216,26 @@ def test_duration_histogram_matches_sql(spark, sf01):
         return sorted((r.kind, r.bucket or "", int(r.facts)) for r in df.itertuples(index=False))
 
     assert rows(got) == rows(want)
+
+
+def test_employment_facts_match_sql(spark, sf01):
+    from townpulse.plans import warehouse_jobs
+
+    cols = ["submission_key", "person_key", "township_code", "survey_date", "currently_employed", "months_unemployed",
+            "seeking_work", "preferred_sector", "income_band"]
+    want = duck(sf01, "employment_fact_append")[cols]
+    got = warehouse_jobs.employment_fact_append(spark, sf01).toPandas()[cols]
+
+    def norm(x):
+        if x is None or (isinstance(x, float) and x != x) or x is pd.NaT or x is pd.NA:
+            return ""
+        if hasattr(x, "date") and callable(x.date):
+            return x.date().isoformat()
+        if isinstance(x, float) and x.is_integer():
+            return str(int(x))
+        return str(x)
+
+    def rows(df):
+        return sorted(tuple(norm(x) for x in r) for r in df.astype(object).itertuples(index=False))
+
+    assert rows(got) == rows(want)
