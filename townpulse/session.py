@@ -8,6 +8,10 @@ quarter of all rows and one placeholder ID about a tenth.
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -30,29 +34,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra:
     return spark
 
 
-def ship_package(spark: SparkSession, package_dir: str | None = None, target_dir: str | None = None) -> str:
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> str:
     """Zip a package folder and add it to the executors' Python path.
 
-    Pandas UDFs (file decoding, grouped writers) run in executor Python
-    workers, which need the package importable; clusters normally install it
-    or pass it with ``--py-files``. This does the same for a running session.
+    Python workers need the package importable; clusters normally install it or
+    pass it with ``--py-files``. This does the same for a running session: the
+    zip lies on the driver, whose file server hands it to the executors.
     """
-    import os
-    import zipfile
-
-    from townpulse.settings import run_dir
-
-    package_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
-    name = os.path.basename(package_dir.rstrip("/"))
-    folder = (target_dir or run_dir(spark, "python")).replace("file:", "")
-    os.makedirs(folder, exist_ok=True)
-    path = os.path.join(folder, f"{name}.zip")
-    parent = os.path.dirname(package_dir.rstrip("/"))
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(package_dir):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(root, f)
-                    zf.write(full, os.path.relpath(full, parent))
-    spark.sparkContext.addPyFile(path)
-    return path
+    package_dir = (package_dir or os.path.dirname(os.path.abspath(__file__))).rstrip("/")
+    parent, name = os.path.split(package_dir)
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix=f"{name}-"), name), "zip", parent, name)
+    spark.sparkContext.addPyFile(archive)
+    return archive
