@@ -9,6 +9,7 @@ configuration or an explicit argument; there are no defaults.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,10 @@ def shared_dir(spark: SparkSession) -> str:
     base = _conf(spark, WORK_DIR_KEY) or _conf(spark, "spark.checkpoint.dir")
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local["):
+        # One machine only, so its own folder is shared by all there is.
+        base = tempfile.mkdtemp(prefix="townpulse-")
+        spark.conf.set(WORK_DIR_KEY, base)
     if not base:
         raise RuntimeError(
             "No shared folder configured: set spark.checkpoint.dir (or townpulse.work.dir)."
