@@ -26,7 +26,8 @@ PLACE = ["doc_id", "text_key", "at"]
 
 def split_lines(docs: DataFrame, *more: str) -> DataFrame:
     """Lines that may be removed: doc_id, text_key, at (line number from 0), line, key."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), *more, F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), *more, F.split("text", "\n").alias("lines"))
+    lines = keyed.select("doc_id", "text_key", *more, F.posexplode("lines").alias("at", "line"))
     lines = lines.withColumn("line", F.trim("line", F.lit(" \t\r"))).filter(F.length("line") >= MIN_CHARS)
     return lines.withColumn("key", F.xxhash64("line"))
 
