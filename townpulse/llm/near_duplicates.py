@@ -8,7 +8,7 @@ one in ten million. The inverted lists are keyed by such runs rather than by
 single values: documents that only share a passage rarely meet. Short documents
 are keyed by runs of two over their whole set, which finds every link.
 
-Documents with equal sets count as one class. Classes first meet the smallest
+Documents with equal sets count as one class. Classes first meet one
 class of each list; lists whose members aren't connected by then compare the
 rest. The sketch of the union estimates each pair's similarity, and pairs that
 may reach the limit are checked on their full sets.
@@ -64,7 +64,7 @@ def listed(classes: DataFrame) -> DataFrame:
     return classes.select(F.explode(keys).alias("key"), "id", "n")
 
 
-def similar(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+def similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """The pairs (a, b) of classes whose full sets are similar enough."""
     side = lambda c: classes.select(F.col("id").alias(c), F.col("sketch").alias(f"s{c}"))
     union = F.slice(F.array_sort(F.array_union("sa", "sb")), 1, SKETCH)
@@ -73,7 +73,7 @@ def similar(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     likely = stored(near.filter(common >= (PERCENT / 100 - SLACK) * F.size("u")).select("a", "b"), "likely_pairs")
 
     wanted = stored(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct(), "compared")
-    full = stored(sets.join(sized(wanted), "doc_id"), "compared_sets")
+    full = stored(shingle_sets(docs.join(sized(wanted), "doc_id"), size).dropDuplicates(["doc_id"]), "compared_sets")
     side = lambda c: full.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"s{c}"))
     shared = F.size(F.array_intersect("sa", "sb"))
     checked = likely.join(side("a"), "a").join(side("b"), "b")
@@ -103,10 +103,13 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     filled = sketches.filter("n > 0")
     classes = stored(filled.groupBy("set_key", "n").agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")), "classes")
     lists = stored(listed(classes), "lists")
-    first = stored(lists.groupBy("key").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("members")).filter("members > 1"), "list_heads")
+    # A head is drawn by hash, so the members of a large group meet many different ones.
+    lot = F.struct(F.xxhash64("key", "id").alias("lot"), "id", "n")
+    first = stored(lists.groupBy("key").agg(F.min(lot).alias("first"), F.count("*").alias("members")).filter("members > 1"), "list_heads")
 
     met = lists.join(first, "key").filter((F.col("id") != F.col("first.id")) & candidate_sizes("n", "first.n"))
-    links = similar(met.select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct(), classes, sets)
+    pairs = met.select(F.least("first.id", "id").alias("a"), F.greatest("first.id", "id").alias("b")).distinct()
+    links = similar(stored(pairs, "head_pairs"), classes, docs, size)
 
     # Members of a list that are not connected with its head by now meet the whole list.
     label = components(links).withColumnRenamed("node", "id")
@@ -119,7 +122,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     apart = labelled.filter("component != head_component").toDF("key", "a", "na", "ca", "ha")
     both = apart.join(labelled, "key").filter((F.col("ca") != F.col("component")) & candidate_sizes("na", "n"))
     rest = both.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-    more = similar(stored(rest, "other_pairs"), classes, sets)
+    more = similar(stored(rest, "other_pairs"), classes, docs, size)
 
     groups = components(links.union(more))
     found = sketches.select("doc_id", F.col("n").cast("long").alias("n_shingles"), "set_key", "n")
