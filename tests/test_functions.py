@@ -98,3 +98,26 @@ def test_mask_keeps_leading_space(spark):
     df = spark.createDataFrame([(" ann",), ("Émile",), ("",), (None,)], "v string")
     got = [r["m"] for r in df.select(text.first_char_mask("v").alias("m")).collect()]
     assert got == [" ***", "É***", "***", None]
+
+
+def test_unicode_spaces_around_a_township_are_removed(spark):
+    from townpulse.functions.text import township_code
+
+    rows = [("soweto\u00a0",), (" \tSOWETO\u2003\x1f",), ("orange\u00a0farm",)]
+    found = spark.createDataFrame(rows, "township string").select(township_code("township")).collect()
+    assert [r[0] for r in found] == ["SOWETO", "SOWETO", "ORANGE\u00a0FARM"]
+
+
+def test_form_integers_take_a_minus_but_no_plus(spark):
+    from townpulse.functions.text import strict_integer
+
+    found = spark.createDataFrame([("5",), ("-5",), ("+5",)], "n string").select(strict_integer("n")).collect()
+    assert [r[0] for r in found] == [5, -5, None]
+
+
+def test_csv_export_keeps_outer_spaces(spark, tmp_path):
+    from townpulse.sources.sinks import export_csv, read_exported_csv
+
+    rows = spark.createDataFrame([(" R1 ", 'a "b", c')], "id string, note string")
+    export_csv(rows, str(tmp_path / "out"))
+    assert read_exported_csv(spark, str(tmp_path / "out"), rows.schema).collect() == rows.collect()

@@ -18,10 +18,10 @@ FEATURE_TRUE_WORDS = ("true", "1", "yes")
 
 # A decimal number as written in a form: optional sign, digits, optional fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# An integer as written in a form: optional sign and ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An integer as written in a form: optional minus and ASCII digits only.
+INTEGER_PATTERN = r"^-?[0-9]+$"
 # A decimal number that must carry a decimal point (partner-form coordinates).
-POINT_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)$"
+POINT_DECIMAL_PATTERN = r"^-?([0-9]+\.[0-9]*|\.[0-9]+)$"
 
 
 def col_(c: str | Column) -> Column:
@@ -29,8 +29,8 @@ def col_(c: str | Column) -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Remove whitespace (spaces, tabs, line breaks) from both ends."""
-    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+    """Remove whitespace from both ends, no-break and other Unicode spaces included."""
+    return F.regexp_replace(col_(c), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
 
 
 def strip_or_null(c: str | Column) -> Column:

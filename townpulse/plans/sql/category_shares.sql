@@ -3,20 +3,20 @@ WITH validated AS (
 WITH parsed AS (
     SELECT
         load_batch_id, file_row, respondent_id,
-        coalesce(lower(regexp_replace(consent_given, '^\s+|\s+$', '', 'g')) IN ('true', 'yes', 'y', '1'), false) AS consent_ok,
+        coalesce(lower(regexp_replace(consent_given, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) IN ('true', 'yes', 'y', '1'), false) AS consent_ok,
         CASE
             WHEN regexp_full_match(date_of_birth, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(date_of_birth AS DATE)
             WHEN regexp_full_match(date_of_birth, '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN try_cast(replace(date_of_birth, '/', '-') AS DATE)
             WHEN regexp_full_match(date_of_birth, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
                 THEN try_cast(substr(date_of_birth, 7, 4) || '-' || substr(date_of_birth, 4, 2) || '-' || substr(date_of_birth, 1, 2) AS DATE)
         END AS birth,
-        upper(regexp_replace(township, '^\s+|\s+$', '', 'g')) AS code,
-        regexp_replace(id_number, '^\s+|\s+$', '', 'g') AS id_s,
+        upper(regexp_replace(township, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS code,
+        regexp_replace(id_number, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS id_s,
         nqf_level,
-        regexp_replace(nqf_level, '^\s+|\s+$', '', 'g') AS nqf_s,
+        regexp_replace(nqf_level, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS nqf_s,
         gps_latitude, gps_longitude,
-        regexp_replace(gps_latitude, '^\s+|\s+$', '', 'g') AS lat_s,
-        regexp_replace(gps_longitude, '^\s+|\s+$', '', 'g') AS lon_s
+        regexp_replace(gps_latitude, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS lat_s,
+        regexp_replace(gps_longitude, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS lon_s
     FROM seeker_submissions
 ),
 luhn AS (
@@ -63,9 +63,9 @@ accepted AS (
     JOIN (SELECT DISTINCT load_batch_id, file_row FROM validated WHERE len(validation_errors) = 0) a USING (load_batch_id, file_row)
 ),
 pairs AS (
-    SELECT 'employment_status' AS dimension, regexp_replace(employment_status, '^\s+|\s+$', '', 'g') AS value FROM accepted
-    UNION ALL SELECT 'transport_mode', regexp_replace(transport_mode, '^\s+|\s+$', '', 'g') FROM accepted
-    UNION ALL SELECT 'source_channel', regexp_replace(source_channel, '^\s+|\s+$', '', 'g') FROM accepted
+    SELECT 'employment_status' AS dimension, regexp_replace(employment_status, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS value FROM accepted
+    UNION ALL SELECT 'transport_mode', regexp_replace(transport_mode, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') FROM accepted
+    UNION ALL SELECT 'source_channel', regexp_replace(source_channel, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') FROM accepted
 ),
 counted AS (
     SELECT dimension, value, CAST(count(*) AS BIGINT) AS rows FROM pairs GROUP BY dimension, value

@@ -5,8 +5,8 @@ WITH distinct_rows AS (
 ),
 typed AS (
     SELECT
-        sha256(lower(regexp_replace(id_number, '^\s+|\s+$', '', 'g'))) AS id_number_hash,
-        upper(regexp_replace(township, '^\s+|\s+$', '', 'g')) AS township,
+        sha256(lower(regexp_replace(id_number, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))) AS id_number_hash,
+        upper(regexp_replace(township, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS township,
         CASE
             WHEN regexp_full_match(date_of_birth, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(date_of_birth AS DATE)
             WHEN regexp_full_match(date_of_birth, '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN try_cast(replace(date_of_birth, '/', '-') AS DATE)
@@ -17,10 +17,10 @@ typed AS (
              WHEN lower(consent_given) IN ('false', 'no', 'n', '0') THEN false END AS consent,
         CASE WHEN lower(currently_employed) IN ('true', 'yes', 'y', '1') THEN true
              WHEN lower(currently_employed) IN ('false', 'no', 'n', '0') THEN false END AS employed,
-        CASE WHEN regexp_full_match(regexp_replace(nqf_level, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
-             THEN try_cast(regexp_replace(nqf_level, '^\s+|\s+$', '', 'g') AS INTEGER) END AS nqf,
-        CASE WHEN regexp_full_match(regexp_replace(months_unemployed, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
-             THEN try_cast(regexp_replace(months_unemployed, '^\s+|\s+$', '', 'g') AS INTEGER) END AS months,
+        CASE WHEN regexp_full_match(regexp_replace(nqf_level, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '[+-]?[0-9]+')
+             THEN try_cast(regexp_replace(nqf_level, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS INTEGER) END AS nqf,
+        CASE WHEN regexp_full_match(regexp_replace(months_unemployed, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '[+-]?[0-9]+')
+             THEN try_cast(regexp_replace(months_unemployed, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS INTEGER) END AS months,
         coalesce(lower(has_smartphone) IN ('true', 'yes', 'y', '1'), false) AS smartphone,
         coalesce(lower(has_internet_access) IN ('true', 'yes', 'y', '1'), false) AS internet,
         received_at, load_batch_id, file_row

@@ -4,7 +4,7 @@ WITH distinct_rows AS (
     QUALIFY row_number() OVER (PARTITION BY load_batch_id, file_row ORDER BY received_at) = 1
 ),
 keyed AS (
-    SELECT nullif(regexp_replace(id_number, '^\s+|\s+$', '', 'g'), '') AS person_id,
+    SELECT nullif(regexp_replace(id_number, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') AS person_id,
            respondent_id, load_batch_id, file_row, received_at
     FROM distinct_rows
 )

@@ -1,6 +1,6 @@
 -- Whether each delivered row's stripped national ID is 13 digits with a valid Luhn check digit.
 WITH ids AS (
-    SELECT load_batch_id, file_row, id_number, regexp_replace(id_number, '^\s+|\s+$', '', 'g') AS id_s
+    SELECT load_batch_id, file_row, id_number, regexp_replace(id_number, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS id_s
     FROM seeker_submissions
 )
 SELECT load_batch_id, file_row, id_number,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Replace the data and schema at ``path``, register ``name`` over it and read it back."""
-    df.write.mode("overwrite").option("overwriteSchema", "true").parquet(path)
+    df.write.mode("overwrite").parquet(path)
     out = df.sparkSession.read.parquet(path)
     out.createOrReplaceTempView(name)
     return out
@@ -34,6 +34,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("header", "true")
         .option("quoteAll", "true")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

@@ -34,7 +34,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    # Files count as new by name, however old their modification time is.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)
