@@ -88,6 +88,28 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert {d: (r.n_shingles, r.component_id, r.kept) for d, r in found.items()} == {d: (len(s), root[d], root[d] == d) for d, s in sets.items()}
 
 
+def test_edited_copies_around_the_limit_lose_no_link(spark):
+    """Made-up copies of one text with few to many changed words, the original missing."""
+    r = random.Random(11)
+    base = [f"w{r.randrange(500)}" for _ in range(300)]
+    texts = []
+    for k in range(120):
+        w = list(base)
+        for at in r.sample(range(300), r.choice([2, 4, 6, 8, 10, 14])):
+            w[at] = f"edit{k}x{at}"
+        texts.append(" ".join(w))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(texts)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {x.doc_id: x.component_id for x in found.collect()} == dict(enumerate(group))
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -9,9 +9,10 @@ single values: documents that only share a passage rarely meet. Short documents
 are keyed by runs of two over their whole set, which finds every link.
 
 Documents with equal sets count as one class. Classes first meet one
-class of each list; lists whose members aren't connected by then compare the
-rest. The sketch of the union estimates each pair's similarity, and pairs that
-may reach the limit are checked on their full sets.
+class of each list. Where the members of a list aren't connected by then, a
+prefix filter over their full sets finds the pairs that may still be similar.
+The sketch of the union estimates each pair's similarity, and pairs that may
+reach the limit are checked on their full sets.
 """
 
 from __future__ import annotations
@@ -86,6 +87,31 @@ def candidate_sizes(a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
 
 
+def promising(labelled: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Pairs (a, b) of classes (id, component) in different components whose full sets may be similar enough.
+
+    Each set is ordered from the rarest shingle to the most frequent. Where two
+    sets first agree, what is left of the shorter rest bounds their overlap.
+    Copies with many shingles of their own thus meet nobody.
+    """
+    texts = docs.join(sized(labelled.select(F.col("id").alias("doc_id"))), "doc_id")
+    sets = shingle_sets(texts, size).dropDuplicates(["doc_id"])
+    grams = stored(sets.select(F.col("doc_id").alias("id"), F.explode("shingles").alias("gram")), "grams")
+    often = stored(grams.groupBy("gram").agg(F.count("*").alias("times")).filter("times > 1"), "gram_counts")
+    shared = grams.join(often, "gram").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("times", "gram"))).alias("shared"))
+    sizes = grams.groupBy("id").agg(F.count("*").alias("n"))
+    # Shingles of a single set come first and match nothing: they only move the others back.
+    own = F.col("n") - F.size("shared")
+    ranked = sizes.join(shared, "id").join(labelled, "id").select("id", "component", "n", own.alias("own"), F.posexplode("shared").alias("at", "of"))
+    ranked = ranked.select("id", "component", "n", (F.col("own") + F.col("at")).alias("at"), F.col("of.gram").alias("gram"))
+    start = stored(ranked.filter(100 * (F.col("n") - F.col("at")) >= PERCENT * F.col("n")), "rare_grams")
+    a, b = start.toDF("a", "ca", "na", "ata", "gram"), start.toDF("b", "cb", "nb", "atb", "gram")
+    overlap = F.least(F.col("na") - F.col("ata"), F.col("nb") - F.col("atb"))
+    enough = (100 + PERCENT) * overlap >= PERCENT * (F.col("na") + F.col("nb"))
+    met = a.join(b, (a["gram"] == b["gram"]) & (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & enough)
+    return met.select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     """Groups of near duplicates: doc_id, n_shingles, class_id, component_id, kept.
 
@@ -103,26 +129,23 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     filled = sketches.filter("n > 0")
     classes = stored(filled.groupBy("set_key", "n").agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")), "classes")
     lists = stored(listed(classes), "lists")
-    # A head is drawn by hash, so the members of a large group meet many different ones.
-    lot = F.struct(F.xxhash64("key", "id").alias("lot"), "id", "n")
-    first = stored(lists.groupBy("key").agg(F.min(lot).alias("first"), F.count("*").alias("members")).filter("members > 1"), "list_heads")
+    often = stored(lists.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1"), "list_sizes")
+    lists = stored(lists.join(often, "key"), "shared_lists")
 
+    # The head of a list is its member that meets the most others: of a group of edited copies, one close to the original.
+    known = stored(lists.groupBy("id").agg(F.sum("members").alias("met")), "times_met")
+    first = stored(lists.join(known, "id").groupBy("key").agg(F.max(F.struct("met", "id", "n")).alias("first")), "list_heads")
     met = lists.join(first, "key").filter((F.col("id") != F.col("first.id")) & candidate_sizes("n", "first.n"))
     pairs = met.select(F.least("first.id", "id").alias("a"), F.greatest("first.id", "id").alias("b")).distinct()
     links = similar(stored(pairs, "head_pairs"), classes, docs, size)
 
-    # Members of a list that are not connected with its head by now meet the whole list.
+    # Lists whose members are not connected by now: these members are compared with each other.
     label = components(links).withColumnRenamed("node", "id")
-    labelled = lists.join(first.select("key", "first.id"), "key").toDF("key", "id", "n", "head")
-    known = label.select(F.col("id").alias("head"), F.col("component").alias("head_component"))
-    labelled = labelled.join(label, "id", "left").join(known, "head", "left").select(
-        "key", "id", "n", F.coalesce("component", "id").alias("component"), F.coalesce("head_component", "head").alias("head_component")
-    )
-    labelled = stored(labelled, "labelled_lists")
-    apart = labelled.filter("component != head_component").toDF("key", "a", "na", "ca", "ha")
-    both = apart.join(labelled, "key").filter((F.col("ca") != F.col("component")) & candidate_sizes("na", "n"))
-    rest = both.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-    more = similar(stored(rest, "other_pairs"), classes, docs, size)
+    labelled = stored(lists.join(label, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")), "labelled_lists")
+    apart = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    unsettled = stored(labelled.join(stored(apart.select("key"), "open_lists"), "key").select("id", "component").distinct(), "unsettled")
+    rest = stored(promising(unsettled, docs, size), "other_pairs")
+    more = similar(rest, classes, docs, size)
 
     groups = components(links.union(more))
     found = sketches.select("doc_id", F.col("n").cast("long").alias("n_shingles"), "set_key", "n")
