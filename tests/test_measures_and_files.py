@@ -71,6 +71,7 @@ def test_csv_folder_union(spark):
         fh.write("TOWNSHIP,Respondent-ID\nKAGISO,R3\n")
     with open(os.path.join(folder, "notes.txt"), "w") as fh:
         fh.write("respondent_id\nX\n")
+    open(os.path.join(folder, "nothing.csv"), "w").close()
     rows = {r["respondent_id"]: r for r in read_survey_files(spark, folder).collect()}
     assert set(rows) == {"R1", "R2", "R3"}
     assert rows["R1"]["mobile_number"] == "0821234567" and rows["R1"]["household_income_band"] == "R5,000-R10,000"

@@ -22,6 +22,18 @@ def test_ingest_restart_equals_single_run(spark):
     assert again == {1: 2, 2: 3}
 
 
+def test_new_checkpoint_over_old_bronze_keeps_new_rows(spark):
+    old = seeker_rows(spark, [{}, {}], batch=1, received="2026-03-01 08:00:00")
+    new = seeker_rows(spark, [{}, {}, {}], batch=2, received="2026-03-02 08:00:00")
+    root = tempfile.mkdtemp(prefix="stream-")
+    for name, rows in (("first", old), ("second", old.unionByName(new))):
+        landing = os.path.join(root, name)
+        rows.coalesce(1).write.parquet(landing)
+        ingest.ingest_to_bronze(spark, landing, os.path.join(root, "bronze"), os.path.join(root, f"checkpoint-{name}"), old.schema)
+    found = {r["load_batch_id"]: r["rows_ingested"] for r in ingest.bronze_batch_counts(spark, os.path.join(root, "bronze")).collect()}
+    assert found == {1: 2, 2: 3}
+
+
 def test_township_kpis_stream(spark):
     b1 = seeker_rows(spark, [{}, {"currently_employed": "yes"}], batch=1, received="2026-03-01 08:00:00")
     b2 = seeker_rows(spark, [{"township": "TEMBISA"}, {"consent_given": "no"}], batch=2, received="2026-03-02 08:00:00")

@@ -2,9 +2,9 @@
 
 * ``ingest_to_bronze``: each new file is read once and its rows appended to
   bronze exactly once. The file source's checkpoint remembers which files
-  were taken; ``foreachBatch`` makes each micro-batch idempotent by skipping
-  a batch id already committed and by anti-joining on (load_batch_id,
-  file_row), so a replayed or re-delivered batch adds nothing.
+  were taken; ``foreachBatch`` anti-joins each micro-batch with the stored
+  (load_batch_id, file_row), so a replayed or re-delivered batch adds nothing,
+  and a new checkpoint over an old bronze folder loses nothing.
 * ``township_kpi_stream``: running per-township counts of accepted rows.
   Re-delivered rows (same batch and row, same arrival time) are dropped with
   a watermark on the *arrival* time, which keeps the de-duplication state
@@ -24,8 +24,6 @@ from townpulse.functions.text import flag_two_valued, township_code
 from townpulse.operators import lakehouse as lh
 from townpulse.operators import validation as v
 
-COMMITTED = "_committed_batches"
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -50,21 +48,15 @@ def ingest_to_bronze(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Process every file not yet ingested, then stop (``availableNow``)."""
-    committed_path = os.path.join(bronze_dir, COMMITTED)
     rows_path = os.path.join(bronze_dir, "rows")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if _exists(session, committed_path):
-            done = session.read.parquet(committed_path).filter(F.col("batch_id") == batch_id).limit(1).count()
-            if done:
-                return
         new = lh.bronze_rows(v.distinct_submissions(batch))
         if _exists(session, rows_path):
             seen = session.read.parquet(rows_path).select("load_batch_id", "file_row")
             new = new.join(seen, ["load_batch_id", "file_row"], "left_anti")
         new.write.mode("append").partitionBy("_bronze_load_date").parquet(rows_path)
-        session.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(committed_path)
 
     query = (
         landing_stream(spark, landing_dir, schema, max_files_per_trigger)
