@@ -3,9 +3,10 @@
 Every byte covered by a string of LENGTH bytes that also starts elsewhere goes.
 Suffix arrays need their text at hand, so likely repeats are brought together
 first: each string of LENGTH bytes holds an anchor, the run of GRAM bytes with
-the smallest hash, and equal strings hold equal anchors. Only the surroundings of
-anchors that occur more than once are gathered, bucket by bucket, and each bucket
-gets a suffix array. There, equal strings are neighbours.
+the smallest hash, and equal strings hold equal anchors. Surroundings that occur
+twice as a whole are known by their digests. Where an anchor has different ones,
+these are gathered, bucket by bucket, cut to what each may share with others, and
+each bucket gets a suffix array. There, equal strings are neighbours.
 
 The suffix array is built by grouping. Suffixes start in groups by their first
 byte. From the highest group down, each member hands its group to the previous
@@ -23,14 +24,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from townpulse.llm.common import documents, sized, stored
 
-LENGTH, GRAM = 200, 32
-#: Distinct fragments that share a suffix array, on average.
-BUCKET = 300
+LENGTH, GRAM = 200, 64
+#: Bytes that a string of LENGTH bytes has besides its anchor.
+MARGIN = LENGTH - GRAM
+#: Distinct surroundings that share a suffix array, on average.
+BUCKET = 1000
 
 
 def suffix_array(text: bytes) -> list[int]:
@@ -106,71 +110,118 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def all_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each anchor, a digest of all strings of LENGTH bytes that hold it, and how many bytes these reach from its start."""
     for batch in batches:
         for k in range(0, len(batch), 1000):
             part = batch.iloc[k : k + 1000]
             found = [anchors(t) for t in part["text"]]
+            around = [
+                xxhash.xxh3_64_intdigest(text[max(0, a - MARGIN) : a + LENGTH], min(a, MARGIN))
+                for text, (at, _) in zip(part["text"], found)
+                for a in at.tolist()
+            ]
             yield pd.DataFrame({
                 "doc_id": np.repeat(part["doc_id"].to_numpy(), [len(a) for a, _ in found]),
                 "at": np.concatenate([a for a, _ in found]), "key": np.concatenate([h for _, h in found]),
+                "digest": np.array(around, "u8").view("i8"),
+                "after": np.concatenate([np.minimum(len(t) - a, LENGTH) for t, (a, _) in zip(part["text"], found)]),
             })
 
 
 def fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes around the wanted anchors of each text: all strings of LENGTH bytes that hold the anchor."""
+    """The surroundings of the wanted anchors of each text."""
     for batch in batches:
         for k in range(0, len(batch), 500):
             rows = [
-                (doc_id, start, key, text[start : a + LENGTH])
-                for doc_id, text, at, keys in batch.iloc[k : k + 500][["doc_id", "text", "ats", "keys"]].itertuples(index=False)
-                for a, key in zip(at.tolist(), keys.tolist())
-                for start in (max(0, a + GRAM - LENGTH),)
+                (doc_id, a, key, digest, whole, text[max(0, a - MARGIN) : a + LENGTH])
+                for doc_id, text, *wanted in batch.iloc[k : k + 500][["doc_id", "text", "ats", "keys", "digests", "wholes"]].itertuples(index=False)
+                for a, key, digest, whole in zip(*(w.tolist() for w in wanted))
             ]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "key", "piece"])
+            yield pd.DataFrame(rows, columns=["doc_id", "at", "key", "digest", "whole", "piece"])
+
+
+def shared_lengths(strings: list[bytes]) -> list[int]:
+    """How many first bytes each string has in common with some other one."""
+    order = sorted(range(len(strings)), key=strings.__getitem__)
+    numbers = [int.from_bytes(s.ljust(MARGIN, b"\0"), "big") for s in strings]
+    most = [0] * len(strings)
+    for a, b in zip(order, order[1:]):
+        same = min(MARGIN - ((numbers[a] ^ numbers[b]).bit_length() + 7) // 8, len(strings[a]), len(strings[b]))
+        most[a], most[b] = max(most[a], same), max(most[b], same)
+    return most
+
+
+def shared_cores(bucket: pd.DataFrame) -> dict[tuple[int, int, bytes], list[tuple[int, int]]]:
+    """What each fragment may share with others of its anchor, once for all that share the same: its row and start there."""
+    cores = defaultdict(list)
+    pieces, at = bucket["piece"].tolist(), np.minimum(bucket["at"], MARGIN).tolist()
+    for key, rows in bucket.groupby("key").indices.items():
+        before = shared_lengths([pieces[i][: at[i]][::-1] for i in rows])
+        after = shared_lengths([pieces[i][at[i] + GRAM :] for i in rows])
+        for i, left, right in zip(rows.tolist(), before, after):
+            if left + right >= MARGIN:
+                cores[key, left, pieces[i][at[i] - left : at[i] + GRAM + right]].append((i, at[i] - left))
+    return cores
 
 
 def repeats(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Runs of repeated bytes in each fragment of a bucket: key, digest, and offsets (first, stop)."""
-    pieces = bucket["piece"].tolist()
+    """Runs of repeated bytes around each anchor of a bucket: key, digest, and offsets from the anchor (first, stop)."""
+    bucket = bucket.drop_duplicates(["key", "digest"], ignore_index=True)  # repeated rows
+    cores = shared_cores(bucket)
+    pieces, owners = [core for _, _, core in cores], list(cores.values())
     text = b"\0".join(pieces)
     starts = np.cumsum([0, *(len(p) + 1 for p in pieces)])
     order = np.array(suffix_array(text))
     of = np.searchsorted(starts, order, "right") - 1
     fits = order + LENGTH < starts[np.minimum(of + 1, len(starts) - 1)]
     order, of = order[fits], of[fits]
-    own = list(zip(bucket["doc_id"].to_numpy()[of].tolist(), (bucket["start"].to_numpy()[of] + order - starts[of]).tolist()))
-    whole = (bucket["n"].to_numpy() > 1).tolist()
+    docs, at = bucket["doc_id"].to_numpy(), bucket["at"].to_numpy()
+    row, start = np.array([o[0] for o in owners], "i8").reshape(-1, 2).T
+    # The same place of a document, seen from two anchors, is no repeat.
+    doc, place = docs[row][of], (at[row] - np.minimum(at[row], MARGIN) + start)[of] + order - starts[of]
     hit = defaultdict(set)
-    for i in range(1, len(order)):
-        a, b = int(order[i - 1]), int(order[i])
-        if own[i - 1] != own[i] and text[a : a + LENGTH] == text[b : b + LENGTH]:
-            hit[int(of[i - 1])].add(a), hit[int(of[i])].add(b)
-    rows = []
-    for k in range(len(pieces)):
-        at = np.arange(len(pieces[k]) - LENGTH + 1) if whole[k] else np.array(sorted(hit[k]), dtype="i8") - starts[k]
-        if len(at):
-            breaks = np.flatnonzero(np.diff(at) > LENGTH)
-            for a, b in zip(at[[0, *(breaks + 1)]].tolist(), at[[*breaks, -1]].tolist()):
-                rows.append((bucket["key"].iloc[k], bucket["digest"].iloc[k], a, b + LENGTH))
+    for i in np.flatnonzero((doc[1:] != doc[:-1]) | (place[1:] != place[:-1])).tolist():
+        a, b = int(order[i]), int(order[i + 1])
+        if text[a : a + LENGTH] == text[b : b + LENGTH]:
+            hit[int(of[i])].add(a), hit[int(of[i + 1])].add(b)
+    rows, keys, digests, whole = [], bucket["key"].tolist(), bucket["digest"].tolist(), bucket["whole"].tolist()
+    for k, members in enumerate(owners):
+        at_once = np.arange(len(pieces[k]) - LENGTH + 1) if len(members) > 1 else np.array(sorted(hit[k]), dtype="i8") - starts[k]
+        if len(at_once):
+            breaks = np.flatnonzero(np.diff(at_once) > LENGTH)
+            runs = list(zip(at_once[[0, *(breaks + 1)]].tolist(), at_once[[*breaks, -1]].tolist()))
+            for i, begin in members:
+                shift = begin - min(int(at[i]), MARGIN)
+                rows += [(keys[i], digests[i], shift + a, shift + b + LENGTH) for a, b in runs if not whole[i]]
     return pd.DataFrame(rows, columns=["key", "digest", "first", "stop"])
 
 
 def repeated_bytes(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): sorted maximal runs (first, stop) of repeated bytes, as offsets in the UTF-8 text."""
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    found = stored(texts.mapInPandas(all_anchors, "doc_id long, at long, key long"), "anchors").distinct()
-    often = stored(found.groupBy("key").count().filter("count > 1").select("key"), "repeated_anchors")
-    wanted = found.join(often, "key").groupBy("doc_id").agg(F.collect_list("at").alias("ats"), F.collect_list("key").alias("keys"))
-    near = texts.join(sized(stored(wanted, "wanted_anchors")), "doc_id").mapInPandas(fragments, "doc_id long, start long, key long, piece binary")
-    near = stored(near.filter(F.length("piece") >= LENGTH).distinct().withColumn("digest", F.xxhash64("piece")), "fragments")
+    found = stored(texts.mapInPandas(all_anchors, "doc_id long, at long, key long, digest long, after long"), "anchors")
+    place = F.struct("doc_id", "at")
+    often = found.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high"), (F.min("digest") < F.max("digest")).alias("mixed"))
+    often = stored(often.filter("low < high").select("key", "mixed"), "repeated_anchors")
+    near = stored(found.join(often, "key"), "shared_anchors")
 
-    kinds = near.groupBy("key", "digest").agg(F.min(F.struct("doc_id", "start")).alias("of"), F.count("*").alias("n"))
-    kinds = stored(kinds, "fragment_kinds")
-    buckets = max(1, kinds.count() // BUCKET)
     same = ["key", "digest"]
-    chosen = near.join(kinds, same).filter(F.struct("doc_id", "start") == F.col("of")).withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
-    runs = chosen.drop("of").groupBy("bucket").applyInPandas(repeats, "key long, digest long, first long, stop long")
-    placed = near.drop("piece").join(stored(runs, "repeats"), same).select("doc_id", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("stop")).alias("stop")).distinct()
+    kinds = near.groupBy(*same).agg(F.min(place).alias("of"), (F.min(place) < F.max(place)).alias("whole"), F.first("mixed").alias("mixed"), F.first("after").alias("after"))
+    kinds = stored(kinds, "fragment_kinds")
+    # Where an anchor has several surroundings, suffix arrays find what these share.
+    several = kinds.filter("mixed")
+    lists = [F.collect_list(c).alias(f"{c}s") for c in ("at", *same, "whole")]
+    wanted = several.select("of.doc_id", "of.at", *same, "whole").groupBy("doc_id").agg(*lists)
+    cut = texts.join(sized(stored(wanted, "wanted_anchors")), "doc_id").mapInPandas(
+        fragments, "doc_id long, at long, key long, digest long, whole boolean, piece binary"
+    )
+    buckets = max(1, several.count() // BUCKET)
+    chosen = cut.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
+    runs = chosen.groupBy("bucket").applyInPandas(repeats, "key long, digest long, first long, stop long")
+    # Surroundings that occur twice as a whole are repeated from end to end.
+    ends = kinds.filter("whole").select(*same, -F.least("of.at", F.lit(MARGIN)), "after")
+    placed = near.join(stored(runs.union(ends), "repeats"), same)
+    placed = placed.select("doc_id", (F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("stop")).alias("stop")).distinct()
 
     # Overlapping and touching runs become one.
     before = Window.partitionBy("doc_id").orderBy("first", "stop").rowsBetween(Window.unboundedPreceding, -1)
