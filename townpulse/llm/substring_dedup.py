@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from townpulse.llm.common import documents, sized, stored
 
-LENGTH, GRAM = 200, 64
+LENGTH, GRAM = 200, 128
 #: Bytes that a string of LENGTH bytes has besides its anchor.
 MARGIN = LENGTH - GRAM
 #: Distinct surroundings that share a suffix array, on average.
@@ -164,34 +164,47 @@ def shared_cores(bucket: pd.DataFrame) -> dict[tuple[int, int, bytes], list[tupl
     return cores
 
 
-def repeats(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Runs of repeated bytes around each anchor of a bucket: key, digest, and offsets from the anchor (first, stop)."""
-    bucket = bucket.drop_duplicates(["key", "digest"], ignore_index=True)  # repeated rows
-    cores = shared_cores(bucket)
-    pieces, owners = [core for _, _, core in cores], list(cores.values())
+def neighbours(bucket: pd.DataFrame, pieces: list[bytes], of_row: list[tuple[int, int]]) -> list[set[int]]:
+    """Per piece, the offsets of its strings of LENGTH bytes that occur elsewhere in ``pieces``.
+
+    ``of_row`` has the row of ``bucket`` that a piece comes from, and its start there.
+    """
     text = b"\0".join(pieces)
     starts = np.cumsum([0, *(len(p) + 1 for p in pieces)])
     order = np.array(suffix_array(text))
     of = np.searchsorted(starts, order, "right") - 1
     fits = order + LENGTH < starts[np.minimum(of + 1, len(starts) - 1)]
     order, of = order[fits], of[fits]
-    docs, at = bucket["doc_id"].to_numpy(), bucket["at"].to_numpy()
-    row, start = np.array([o[0] for o in owners], "i8").reshape(-1, 2).T
+    row, start = np.array(of_row, "i8").reshape(-1, 2).T
+    at = bucket["at"].to_numpy()[row]
     # The same place of a document, seen from two anchors, is no repeat.
-    doc, place = docs[row][of], (at[row] - np.minimum(at[row], MARGIN) + start)[of] + order - starts[of]
-    hit = defaultdict(set)
+    doc, place = bucket["doc_id"].to_numpy()[row][of], (at - np.minimum(at, MARGIN) + start - starts[:-1][: len(row)])[of] + order
+    hit = [set() for _ in pieces]
     for i in np.flatnonzero((doc[1:] != doc[:-1]) | (place[1:] != place[:-1])).tolist():
         a, b = int(order[i]), int(order[i + 1])
         if text[a : a + LENGTH] == text[b : b + LENGTH]:
-            hit[int(of[i])].add(a), hit[int(of[i + 1])].add(b)
-    rows, keys, digests, whole = [], bucket["key"].tolist(), bucket["digest"].tolist(), bucket["whole"].tolist()
-    for k, members in enumerate(owners):
-        at_once = np.arange(len(pieces[k]) - LENGTH + 1) if len(members) > 1 else np.array(sorted(hit[k]), dtype="i8") - starts[k]
-        if len(at_once):
-            breaks = np.flatnonzero(np.diff(at_once) > LENGTH)
-            runs = list(zip(at_once[[0, *(breaks + 1)]].tolist(), at_once[[*breaks, -1]].tolist()))
+            hit[of[i]].add(a - int(starts[of[i]])), hit[of[i + 1]].add(b - int(starts[of[i + 1]]))
+    return hit
+
+
+def repeats(bucket: pd.DataFrame) -> pd.DataFrame:
+    """Runs of repeated bytes around each anchor of a bucket: key, digest, and offsets from the anchor (first, stop)."""
+    bucket = bucket.drop_duplicates(["key", "digest"], ignore_index=True)  # repeated rows
+    cores = shared_cores(bucket)
+    whole = bucket["whole"].tolist()
+    # What several share is repeated; only the others need the suffix array, and what they may meet there.
+    unsettled = {key for (key, _, _), members in cores.items() if len(members) == 1 and not whole[members[0][0]]}
+    searched = {core: members for core, members in cores.items() if core[0] in unsettled}
+    hit = neighbours(bucket, [core for _, _, core in searched], [members[0] for members in searched.values()])
+    rows, keys, digests, at = [], bucket["key"].tolist(), bucket["digest"].tolist(), bucket["at"].tolist()
+    hits = dict(zip(searched, hit))
+    for core, members in cores.items():
+        found = np.arange(len(core[2]) - LENGTH + 1) if len(members) > 1 else np.array(sorted(hits.get(core, ())), dtype="i8")
+        if len(found):
+            breaks = np.flatnonzero(np.diff(found) > LENGTH)
+            runs = list(zip(found[[0, *(breaks + 1)]].tolist(), found[[*breaks, -1]].tolist()))
             for i, begin in members:
-                shift = begin - min(int(at[i]), MARGIN)
+                shift = begin - min(at[i], MARGIN)
                 rows += [(keys[i], digests[i], shift + a, shift + b + LENGTH) for a, b in runs if not whole[i]]
     return pd.DataFrame(rows, columns=["key", "digest", "first", "stop"])
 
