@@ -73,6 +73,18 @@ def test_boilerplate_leaves_and_depleted_documents_fail(spark):
     assert kept == {k: words(100, k) for k in range(1, 30)}
 
 
+def test_one_of_many_edited_copies_stays(spark):
+    """Made-up copies of one text of ten lines, each with another line edited."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    line = lambda k: " ".join(f"w{k}x{i}".translate(letters) for i in range(12))
+    copy = lambda k: "\n".join(line(f"{k}edit") if k and i == k % 10 else line(i) for i in range(10))
+    rows = [(k, copy(k), "en", "site", 0, "", "") for k in range(51)]
+    # An earlier text that is too short can't keep the line it shares.
+    rows.append((-1, line(3), "en", "site", 0, "", ""))
+    kept = {r.doc_id: r.text for r in quality_rules.keep_good(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {0: copy(0)}
+
+
 def test_near_duplicates_equal_brute_force(docs, rows):
     found = {r.doc_id: r for r in near_duplicates.near_duplicates(docs, size=4).collect()}
     sets = {}

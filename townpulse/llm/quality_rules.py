@@ -4,8 +4,10 @@ Sites repeat navigation, notices and slogans on many pages. Per source, this
 counts in how many different texts each normalised line stands, takes out the
 lines above the limit, and rejects documents that lose most of their words.
 Copies of one text count once, so a widely copied document isn't taken for
-boilerplate. A rejected document also fails when it is very short or mostly
-repeats itself.
+boilerplate. Edited copies do count, but where most texts with a line hold little
+else than such lines, the line comes from a copied document: it then stays in the
+earliest text, and with it one document of the group. A rejected document also
+fails when it is very short or mostly repeats itself.
 
 Null texts have no words and fail. Null sources form a source of their own.
 Repeated rows each get the same verdict. Extra columns pass through.
@@ -13,7 +15,7 @@ Repeated rows each get the same verdict. Extra columns pass through.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from townpulse.llm.common import documents, sized, stored, words
@@ -91,27 +93,52 @@ def frequent_lines(stats: DataFrame) -> DataFrame:
     return counts.alias("c").join(limits.alias("l"), F.col("c.source").eqNullSafe(F.col("l.source"))).filter("n > share").select("c.source", "h")
 
 
+def with_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Join ``rows`` with what ``lines`` has on their source and line hash ``h``."""
+    lines = sized(lines).withColumnsRenamed({"source": "of", "h": "of_h"})
+    return rows.join(lines, (F.col("h") == F.col("of_h")) & F.col("source").eqNullSafe(F.col("of"))).drop("of", "of_h")
+
+
+def line_keepers(found: DataFrame) -> DataFrame:
+    """(source, h, keeper) of each frequent line; ``keeper`` is the text that it stays in, null if it goes everywhere.
+
+    ``found`` has a row for each place of a frequent line in a document.
+    """
+    text = Window.partitionBy("source", "text_key")
+    enough = lambda gone: F.col("n_words") - F.sum(gone).over(text) >= MIN_LEFT * F.col("n_words")
+    places = found.groupBy("source", "text_key", "at", "h", "n", "n_words", "base_failed").agg(F.min("doc_id").alias("doc_id"))
+    places = stored(places.withColumn("has_more", enough(F.col("n"))), "line_places")
+    texts = F.count_distinct("text_key")
+    spread = places.groupBy("source", "h").agg((2 * F.count_distinct(F.when(F.col("has_more"), F.col("text_key"))) > texts).alias("goes"))
+    # A text that fails anyway can't keep a line for the others.
+    marked = with_lines(places, stored(spread, "line_spread"))
+    marked = marked.withColumn("passes", ~F.col("base_failed") & enough(F.when(F.col("goes"), F.col("n")).otherwise(0)))
+    first = F.min(F.when(~F.col("goes") & F.col("passes"), F.struct("doc_id", "text_key")))
+    return marked.groupBy("source", "h").agg(first["text_key"].alias("keeper"))
+
+
 def quality_rules(docs: DataFrame) -> DataFrame:
     """Statistics and verdict per document: doc_id, the counts, base_failed, kept, boilerplate.
 
     ``boilerplate`` holds the hashes of the document's lines that are to go.
     """
-    stats = stored(text_statistics(docs), "text_statistics")
-    common = sized(stored(frequent_lines(stats), "frequent_lines")).withColumnRenamed("source", "of")
+    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    stats = stored(text_statistics(docs).withColumn("base_failed", base_failed), "text_statistics")
+    places = stats.select("doc_id", "text_key", "source", "n_words", "base_failed", F.posexplode("lines").alias("at", "line"))
+    places = places.select("*", "line.h", "line.n").drop("line")
+    found = stored(with_lines(places, stored(frequent_lines(stats), "frequent_lines")), "found_lines")
     removed = (
-        stats.select("doc_id", "text_key", "source", F.posexplode("lines").alias("at", "line"))
-        .join(common, (F.col("line.h") == common["h"]) & F.col("source").eqNullSafe(common["of"]))
-        .select("doc_id", "text_key", "at", "line")
+        with_lines(found, stored(line_keepers(found), "line_keepers"))
+        .filter(~F.col("text_key").eqNullSafe(F.col("keeper")))
+        .select("doc_id", "text_key", "at", "h", "n")
         .distinct()
         .groupBy("doc_id", "text_key")
-        .agg(F.sum("line.n").alias("n_removed"), F.collect_set("line.h").alias("boilerplate"))
+        .agg(F.sum("n").alias("n_removed"), F.collect_set("h").alias("boilerplate"))
     )
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("n_removed", F.lit(0))
     return (
         stats.drop("lines", "source")
         .join(removed, ["doc_id", "text_key"], "left")
-        .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & (left >= MIN_LEFT * F.col("n_words")))
     )
 
