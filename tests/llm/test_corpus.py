@@ -215,6 +215,20 @@ def test_repeated_passages_are_found_inside_lines(spark):
     assert {r.doc_id: r.text for r in passage_dedup.without_repeated_passages(docs).collect()}[2] == f"{sentence(11)} {sentence(12)}"
 
 
+def test_passages_cut_in_mid_sentence_go_whole(spark):
+    words = lambda k, n: " ".join(f"word{k}n{i}" for i in range(n))
+    text = f"{words(1, 40)}. {words(2, 12)}. {words(3, 40)}. {words(4, 90)}."
+    w = text.split()
+    # The first passage holds one short sentence, the second none.
+    cuts = {2: w[20:72], 3: w[100:150]}
+    rows = [(1, text)] + [(k, f"{words(10 + k, 9)} {' '.join(c)} {words(20 + k, 9)}") for k, c in cuts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in passage_dedup.repeated_passages(docs).collect()}
+    assert {k: (r.kept_doc_id, r.n_words) for k, r in found.items()} == {k: (1, len(c)) for k, c in cuts.items()}
+    rest = {r.doc_id: r.text for r in passage_dedup.without_repeated_passages(docs).collect()}
+    assert rest == {1: text} | {k: f"{words(10 + k, 9)} {words(20 + k, 9)}" for k in cuts}
+
+
 def test_language_model_counts_and_held_out_score(docs, rows):
     found = {r.doc_id: r for r in language_model.perplexity_scores(docs).collect()}
     tokens = {d: (t or "").encode().lower().split() + [b"\xff"] for d, t, *_ in rows}
