@@ -193,6 +193,16 @@ def test_packing_keeps_every_id_once(docs, rows):
     assert max(map(sum, sequences.values())) <= packing.SEQUENCE
 
 
+def test_added_tokens_in_texts_get_their_own_id(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "One page. <|endoftext|>Another <|endoftext|> <|endoftext"
+    (piece,) = packing.pack(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    ids = np.frombuffer(piece.ids, "<u4").tolist()
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [1] and ids.count(50256) == 2
+
+
 def test_window_cuts_are_optimal():
     r = random.Random(5)
     for _ in range(50):

@@ -13,6 +13,7 @@ packed as documents of their own. Extra columns don't matter.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import deque
 from collections.abc import Iterator
@@ -39,14 +40,14 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 
 
 @lru_cache(maxsize=1)
-def encoder(ranks: bytes):
-    """The byte-level tokenizer of a rank file, and which of its ids end a sentence."""
+def encoder(ranks: bytes, added: tuple[tuple[str, int], ...]):
+    """The byte-level tokenizer of a rank file with its added tokens, and which of its ids end a sentence."""
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    ends = np.zeros(max(table.values()) + 2, dtype=bool)
+    ends = np.zeros(max([*table.values(), *dict(added).values(), END_ID]) + 1, dtype=bool)
     ends[[rank for token, rank in table.items() if token.rstrip(b"\"')")[-1:] in (b".", b"!", b"?", b"\n")]] = True
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), ends
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens=dict(added)), ends
 
 
 def window_cuts(at: np.ndarray, penalty: np.ndarray, most: int = SEQUENCE) -> list[int]:
@@ -134,17 +135,21 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     One row per piece: doc_id, start and length of the piece in its document's
     ids, doc_tokens, sequence_id, offset in the sequence, and ids (little-endian
     unsigned 32-bit). Sequences follow the order of the table. The tokenizer's
-    rank file is read from ``tokenizer_dir``, by default TOKENIZER_DIR.
+    rank file and added tokens are read from ``tokenizer_dir``, by default
+    TOKENIZER_DIR. A text that spells out an added token gets its single id.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = f.read()
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        added = tuple((token["content"], token["id"]) for token in json.load(f)["added_tokens"])
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, ends = encoder(ranks)
+        encoding, ends = encoder(ranks, added)
         stream = Stream(ends, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                stream.add(doc_id, np.array([*encoding.encode_ordinary(text), END_ID], dtype="<u4"))
+                stream.add(doc_id, np.array([*encoding.encode(text, allowed_special="all"), END_ID], dtype="<u4"))
                 if stream.size >= RUN:
                     yield stream.pack(last=False)
         if stream.size:
