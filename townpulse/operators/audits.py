@@ -62,17 +62,35 @@ def _violations(df: DataFrame, checks: dict[str, F.Column]) -> DataFrame:
     return agg.select(stacked.alias("c")).select("c.name", "c.violations")
 
 
-def check_constraints(persons: DataFrame, employment: DataFrame, surveys: DataFrame, as_of: str | None = None) -> DataFrame:
-    p = _violations(persons, {
+def person_constraints(as_of: str | None = None) -> dict[str, F.Column]:
+    return {
         "person_nqf_range": F.col("nqf_level").between(1, 10),
         "person_consent_date": ~F.col("consent_given") | F.col("consent_date").isNotNull(),
         "person_birth_not_future": F.col("date_of_birth") <= as_of_date(as_of),
-    })
-    e = _violations(employment, {"fact_months_non_negative": F.col("months_unemployed") >= 0})
-    s = _violations(surveys, {
+    }
+
+
+def employment_constraints() -> dict[str, F.Column]:
+    return {"fact_months_non_negative": F.col("months_unemployed") >= 0}
+
+
+def survey_constraints() -> dict[str, F.Column]:
+    return {
         "survey_completeness_range": F.col("completeness_score").between(0, 100),
         "survey_quality_range": F.col("quality_score").between(0, 100),
-    })
+    }
+
+
+def broken_constraints(as_of: str | None = None) -> F.Column:
+    """Names of the constraints that one typed submission breaks, alphabetical."""
+    every = {**person_constraints(as_of), **employment_constraints(), **survey_constraints()}
+    return F.array_compact(F.array(*[F.when(~every[name], F.lit(name)) for name in sorted(every)]))
+
+
+def check_constraints(persons: DataFrame, employment: DataFrame, surveys: DataFrame, as_of: str | None = None) -> DataFrame:
+    p = _violations(persons, person_constraints(as_of))
+    e = _violations(employment, employment_constraints())
+    s = _violations(surveys, survey_constraints())
     return p.unionByName(e).unionByName(s).withColumnRenamed("name", "constraint_name")
 
 

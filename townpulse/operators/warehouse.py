@@ -57,14 +57,8 @@ def location_key(t: Column, w: Column, s: Column) -> Column:
     return F.xxhash64(F.to_json(F.struct(t.alias("t"), w.alias("w"), s.alias("s"))))
 
 
-def typed_submissions(
-    accepted: DataFrame,
-    township_codes: DataFrame,
-    as_of: str | None = None,
-    hmac_secret: str | None = None,
-    aes_key: str | bytes | None = None,
-) -> DataFrame:
-    """One typed row per accepted submission, carrying everything the star needs.
+def typed_columns(as_of: str | None = None, hmac_secret: str | None = None, aes_key: str | bytes | None = None) -> list[Column]:
+    """A submission's typed columns, all but its municipality.
 
     Identifier hashes and encrypted names are added only when their secret is
     given; analytic jobs that never read them skip that work.
@@ -124,15 +118,26 @@ def typed_submissions(
         ]
     else:
         cols += [F.lit(None).cast("binary").alias(c) for c in ("first_name_encrypted", "last_name_encrypted")]
-    typed = accepted.select(*cols)
-    munis = F.broadcast(
-        township_codes.select(
-            F.col("township_code").alias("_tc"), "township_name", "municipality", "province"
-        )
-    )
+    return cols
+
+
+def with_municipality(typed: DataFrame, township_codes: DataFrame) -> DataFrame:
+    """Adds the listed name, municipality and province of a submission's township."""
+    munis = township_codes.select(F.col("township_code").alias("_tc"), "township_name", "municipality", "province")
     return typed.join(munis, typed.township_code == munis._tc, "left").drop("_tc")
 
 
+def typed_submissions(
+    accepted: DataFrame,
+    township_codes: DataFrame,
+    as_of: str | None = None,
+    hmac_secret: str | None = None,
+    aes_key: str | bytes | None = None,
+) -> DataFrame:
+    """One typed row per accepted submission, carrying everything the star needs."""
+    return with_municipality(accepted.select(*typed_columns(as_of, hmac_secret, aes_key)), township_codes)
+
+
 # -- location dimension -------------------------------------------------------
 
 LOCATION_COLUMNS = ("location_key", "township_code", "ward_number", "suburb", "municipality", "latitude", "longitude")
@@ -148,6 +153,11 @@ def merge_locations(current: DataFrame | None, subs: DataFrame) -> DataFrame:
     rows = location_candidates(subs)
     if current is not None:
         rows = current.select(*rows.columns).unionByName(rows)
+    return combined_locations(rows)
+
+
+def combined_locations(rows: DataFrame) -> DataFrame:
+    """One location per natural key from candidates, or from what several loads made of theirs."""
     merged = rows.groupBy("township_code", "ward_number", "suburb").agg(
         F.min_by(F.struct("location_key", "municipality", "latitude", "longitude"), F.col("first_seq")).alias("_v"),
         F.min("first_seq").alias("first_seq"),
@@ -171,6 +181,7 @@ def person_candidates(subs: DataFrame) -> DataFrame:
         F.struct("id_number_hash", "first_name_encrypted", "last_name_encrypted", F.col("load_batch_id").alias("first_seen_batch")).alias("first_attrs"),
         seq.alias("first_seq"),
         F.lit(1).cast("long").alias("accepted_rows"),
+        F.lit(1).cast("long").alias("logged_rows"),
     )
 
 
@@ -179,18 +190,24 @@ def merge_persons(current: DataFrame | None, subs: DataFrame) -> DataFrame:
     rows = person_candidates(subs)
     if current is not None:
         rows = current.select(*rows.columns).unionByName(rows)
+    return combined_persons(rows)
+
+
+def combined_persons(rows: DataFrame) -> DataFrame:
+    """One state per person from candidates, or from what several loads made of theirs."""
     return rows.groupBy("person_key").agg(
         F.max_by("last_attrs", "last_seq").alias("last_attrs"),
         F.max("last_seq").alias("last_seq"),
         F.min_by("first_attrs", "first_seq").alias("first_attrs"),
         F.min("first_seq").alias("first_seq"),
         F.sum("accepted_rows").alias("accepted_rows"),
+        F.sum("logged_rows").alias("logged_rows"),
     )
 
 
 def person_dimension(state: DataFrame) -> DataFrame:
-    """Flat person dimension from the merge state."""
-    return state.select(
+    """Flat person dimension from the merge state; people whose rows were all erased are left out."""
+    return state.filter("accepted_rows > 0").select(
         "person_key",
         "first_attrs.id_number_hash",
         "first_attrs.first_name_encrypted",
@@ -273,6 +290,10 @@ def ordered_lag_and_rank(df: DataFrame, key: str, order_cols: list[str], value_c
     )
 
 
+def attributes_json(prefix: str = "") -> Column:
+    return F.to_json(F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in PERSON_ATTRIBUTES]), {"ignoreNullFields": "false"})
+
+
 def person_change_log(subs: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """One INSERT or UPDATE entry per accepted submission, with old and new attributes.
 
@@ -283,16 +304,14 @@ def person_change_log(subs: DataFrame, current: DataFrame | None = None) -> Data
     order = list(SEQ_COLUMNS)
     rows = subs.select(
         "person_key", *order,
-        F.to_json(F.struct(*[F.col(c) for c in PERSON_ATTRIBUTES]), {"ignoreNullFields": "false"}).alias("new_values"),
+        attributes_json().alias("new_values"),
     )
     ranked = ordered_lag_and_rank(rows, "person_key", order, "new_values")
     if current is not None:
         before = current.select(
             "person_key",
-            F.col("accepted_rows").alias("_before_rows"),
-            F.to_json(
-                F.struct(*[F.col(f"last_attrs.{c}").alias(c) for c in PERSON_ATTRIBUTES]), {"ignoreNullFields": "false"}
-            ).alias("_before_values"),
+            F.col("logged_rows").alias("_before_rows"),
+            F.when(F.col("accepted_rows") > 0, attributes_json("last_attrs.")).alias("_before_values"),
         )
         ranked = ranked.join(before, "person_key", "left")
     else:
@@ -300,13 +319,14 @@ def person_change_log(subs: DataFrame, current: DataFrame | None = None) -> Data
             "_before_values", F.lit(None).cast("string")
         )
     change_seq = F.coalesce(F.col("_before_rows"), F.lit(0)) + F.col("_rank")
+    old = F.coalesce(F.col("_prev"), F.col("_before_values"))
     return ranked.select(
         "person_key",
         change_seq.cast("long").alias("change_seq"),
-        F.when(change_seq == 1, F.lit("INSERT")).otherwise(F.lit("UPDATE")).alias("operation"),
+        # A person who was erased and answers again is inserted anew.
+        F.when(old.isNull(), F.lit("INSERT")).otherwise(F.lit("UPDATE")).alias("operation"),
         "load_batch_id", "file_row",
-        F.when(change_seq == 1, F.lit(None).cast("string"))
-        .otherwise(F.coalesce(F.col("_prev"), F.col("_before_values"))).alias("old_values"),
+        old.alias("old_values"),
         "new_values",
         F.col("received_at").alias("changed_at"),
     )
@@ -314,10 +334,11 @@ def person_change_log(subs: DataFrame, current: DataFrame | None = None) -> Data
 
 # -- staging ---------------------------------------------------------------------
 
-def staging_payloads(validated: DataFrame, hmac_secret: str | None) -> DataFrame:
+def staging_payloads(validated: DataFrame, hmac_secret: str | None, *more: Column) -> DataFrame:
     """Every received row as one JSON payload, identifiers hashed and names left out.
 
     Nulls are written as JSON null so parsing the payload gives the row back.
+    ``more`` columns are derived from the same row.
     """
     fields = []
     for c in SEEKER_COLUMNS:
@@ -334,6 +355,7 @@ def staging_payloads(validated: DataFrame, hmac_secret: str | None) -> DataFrame
         F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("payload"),
         "validation_status",
         F.to_json(F.col("validation_errors")).alias("error_list"),
+        *more,
     )
 
 
