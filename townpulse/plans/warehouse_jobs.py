@@ -15,8 +15,9 @@ from townpulse.functions.text import first_char_mask, flag_two_valued, integer_p
 from townpulse.operators import audits as au
 from townpulse.operators import validation as v
 from townpulse.operators import warehouse as wh
-from townpulse.plans.warehouse_load import load_warehouse
+from townpulse.plans.warehouse_load import EMPLOYMENT, erase_withdrawn, load_warehouse, read_warehouse
 from townpulse.sources import tables
+from townpulse.sources.survey_files import read_deliveries
 from townpulse.functions.dates import age_years
 
 
@@ -294,15 +295,38 @@ def scheduled_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- the daily load ----------------------------------------------------------------------
 
+def _load(spark: SparkSession, raw: DataFrame, township_codes: DataFrame, warehouse_dir: str, **how) -> DataFrame:
+    return load_warehouse(
+        spark, raw, township_codes, warehouse_dir, settings.hmac_secret(spark), settings.aes_key(spark), settings.as_of(spark), **how
+    )
+
+
 def survey_files_to_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Validate, protect and load every delivered batch; one ledger row per batch."""
     target = warehouse_dir or settings.run_dir(spark, "warehouse")
-    return load_warehouse(
-        spark,
-        tables.seekers(spark, tables_dir),
-        tables.townships(spark, tables_dir),
-        target,
-        settings.hmac_secret(spark),
-        settings.aes_key(spark),
-        settings.as_of(spark),
-    )
+    return _load(spark, tables.seekers(spark, tables_dir), tables.townships(spark, tables_dir), target)
+
+
+def checked_warehouse_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the batches whose accepted rows keep every value constraint; the others fail and stay invisible."""
+    target = warehouse_dir or settings.run_dir(spark, "warehouse")
+    columns = ("load_batch_id", "records_received", "records_loaded", "records_rejected", "violating_rows", "failed_constraints", "status")
+    return _load(spark, tables.seekers(spark, tables_dir), tables.townships(spark, tables_dir), target, checked=True, report=columns)
+
+
+def consent_withdrawal_erasure(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load every delivered batch, then erase what people submitted before they refused consent."""
+    target = warehouse_dir or settings.run_dir(spark, "warehouse")
+    survey_files_to_warehouse(spark, tables_dir, target)
+    return erase_withdrawn(spark, target, tables.townships(spark, tables_dir))
+
+
+def load_delivery_folder(spark: SparkSession, folder: str, township_codes: DataFrame, warehouse_dir: str) -> DataFrame:
+    """Load the CSV files and workbooks of a folder into the star; one row per file, with its facts that readers see."""
+    columns = ("load_batch_id", "records_received", "records_loaded", "records_rejected", "status")
+    loaded = _load(spark, read_deliveries(spark, folder), township_codes, warehouse_dir, report=columns)
+    facts = read_warehouse(spark, warehouse_dir)[EMPLOYMENT]
+    if facts is None:
+        return loaded.select(*columns[:-1], F.lit(0).cast("long").alias("facts_visible"), "status")
+    visible = facts.groupBy("load_batch_id").agg(F.count("*").alias("facts_visible"))
+    return loaded.join(visible, "load_batch_id", "left").select(*columns[:-1], F.coalesce("facts_visible", F.lit(0)).alias("facts_visible"), "status")
