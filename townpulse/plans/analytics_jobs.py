@@ -83,7 +83,7 @@ def kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slice_measures(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     """Headline measures under optional dashboard filters (none: the whole star)."""
-    star = build_star(spark, tables_dir)
+    star = build_star(spark, tables_dir, joined=True)
     return ms.slice_measures(star.submissions, star.persons, settings.as_of(spark), **filters)
 
 
@@ -111,13 +111,13 @@ def duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def person_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-identifying detail per employment fact."""
-    star = build_star(spark, tables_dir)
+    star = build_star(spark, tables_dir, joined=True)
     return db.person_detail(star.submissions, star.persons, settings.as_of(spark))
 
 
 def profile_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drill-down of people by township, ward, gender, qualification and status."""
-    star = build_star(spark, tables_dir)
+    star = build_star(spark, tables_dir, joined=True)
     return db.profile_matrix(star.submissions, star.persons, settings.as_of(spark))
 
 
@@ -128,7 +128,7 @@ def training_interest_breakdown(spark: SparkSession, tables_dir: str) -> DataFra
 
 def qualification_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People by township and highest qualification."""
-    star = build_star(spark, tables_dir)
+    star = build_star(spark, tables_dir, joined=True)
     return db.qualification_mix(star.submissions, star.persons, settings.as_of(spark))
 
 

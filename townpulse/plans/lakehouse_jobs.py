@@ -47,9 +47,10 @@ def national_id_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest cleaned, masked row per hashed national ID with its silver status."""
-    cols = tuple(dict.fromkeys((*lh.SILVER_SNAPSHOT_COLUMNS, *lh.GOLD_INPUT_COLUMNS)))
-    return lh.silver_snapshot(_silver(spark, tables_dir, cols))
+    """Publish the latest cleaned, masked row per hashed national ID with its silver status."""
+    cols = tuple(dict.fromkeys((*lh.SILVER_SNAPSHOT_COLUMNS, *lh.LINEAGE_COLUMNS)))
+    silver = lh.silver_snapshot(_silver(spark, tables_dir, cols))
+    return publish_table(silver, "silver_job_seekers", os.path.join(settings.run_dir(spark, "silver"), "job_seekers"))
 
 
 def latest_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from townpulse.operators import validation as v
 from townpulse.operators import warehouse as wh
 from townpulse.plans.warehouse_load import EMPLOYMENT, erase_withdrawn, load_warehouse, read_warehouse
 from townpulse.sources import tables
+from townpulse.sources.sinks import settled
 from townpulse.sources.survey_files import read_deliveries
-from townpulse.functions.dates import age_years
 
 
 @dataclass
@@ -33,14 +33,16 @@ class Star:
     surveys: DataFrame
 
 
-def build_star(spark: SparkSession, tables_dir: str, protect: bool = False, materialize: bool = False) -> Star:
+def build_star(spark: SparkSession, tables_dir: str, protect: bool = False, materialize: bool = False, joined: bool = False) -> Star:
     """Accepted submissions typed into dimensions and facts.
 
     With ``protect`` the identifier hashes and encrypted names are computed
     (and their secrets required); analytic jobs leave them out. Jobs that
     read the star in many branches pass ``materialize`` so the typed
     submissions are checkpointed to the shared folder once instead of being
-    re-derived from the raw rows in every branch.
+    re-derived from the raw rows in every branch. Jobs that join facts with
+    people pass ``joined``: the people are written first, so that Spark can split
+    the one ID that a tenth of all rows share.
     """
     as_of = settings.as_of(spark)
     tc = tables.townships(spark, tables_dir)
@@ -54,11 +56,14 @@ def build_star(spark: SparkSession, tables_dir: str, protect: bool = False, mate
         settings.ensure_checkpoint_dir(spark)
         subs = subs.checkpoint(eager=True)
     state = wh.merge_persons(None, subs)
+    persons = wh.person_dimension(state)
+    if joined:
+        persons = settled(persons, "people")
     return Star(
         submissions=subs,
         locations=wh.merge_locations(None, subs),
         person_state=state,
-        persons=wh.person_dimension(state),
+        persons=persons,
         employment=wh.employment_facts(subs),
         surveys=wh.survey_facts(subs),
     )
@@ -174,21 +179,6 @@ def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.date_dimension(star.employment, star.surveys)
 
 
-def person_safe_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-person demographics and place without names, identifiers or birth date."""
-    star = build_star(spark, tables_dir)
-    tc = tables.townships(spark, tables_dir)
-    loc = star.locations.select("location_key", F.col("township_code").alias("loc_township"), "ward_number", "suburb")
-    names = F.broadcast(tc.select(F.col("township_code").alias("tc_code"), "township_name", "municipality"))
-    joined = star.persons.join(loc, "location_key", "left")
-    joined = joined.join(names, joined.loc_township == names.tc_code, "left")
-    return joined.select(
-        "person_key", "gender_code", age_years("date_of_birth", settings.as_of(spark)).alias("age"),
-        "highest_qualification", "nqf_level", F.col("loc_township").alias("township_code"), "township_name",
-        "municipality", "ward_number", "suburb",
-    )
-
-
 def reference_seed(existing: DataFrame, seed: DataFrame) -> DataFrame:
     """Insert seed township codes that are not yet present."""
     return wh.seed_reference(existing, seed, "township_code")
@@ -225,7 +215,7 @@ def audit_unlocated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_orphan_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employment facts whose person is missing."""
-    star = build_star(spark, tables_dir)
+    star = build_star(spark, tables_dir, joined=True)
     return au.audit_orphan_facts(star.employment, star.persons)
 
 
@@ -266,7 +256,7 @@ def constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Primary-key, unique and foreign-key violations."""
-    star = build_star(spark, tables_dir, protect=True, materialize=True)
+    star = build_star(spark, tables_dir, protect=True, materialize=True, joined=True)
     return au.check_keys(star.locations, star.persons, star.employment, star.surveys)
 
 

@@ -9,6 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from townpulse.settings import run_dir
+
+#: Stands for null in exported CSV files, as many databases write it; empty text stays empty.
+NULL = "\\N"
+
 
 def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Replace the data and schema at ``path``, register ``name`` over it and read it back."""
@@ -18,13 +23,24 @@ def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
     return out
 
 
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back.
+
+    A lost executor then doesn't repeat it, and a join reads it through an exchange
+    of its own, so that Spark can split a hot key.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bronze_append(df: DataFrame, path: str, partition_col: str = "_bronze_load_date") -> None:
     """Append raw rows partitioned by load date."""
     df.write.mode("append").partitionBy(partition_col).parquet(path)
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Headed CSV with quoting, so commas and quotes in values survive a read back.
+    """Headed CSV whose values survive a read back: commas, quotes and line breaks, and empty text beside null.
 
     ``single_file`` coalesces to one task and is meant for aggregates only.
     """
@@ -32,8 +48,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     (
         out.write.mode("overwrite")
         .option("header", "true")
-        .option("quoteAll", "true")
         .option("escape", '"')
+        .option("nullValue", NULL)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -46,6 +62,7 @@ def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("header", "true")
         .option("escape", '"')
         .option("multiLine", "true")
+        .option("nullValue", NULL)
         .csv(path)
     )
 
