@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from helpers import seeker_rows, townships
 from townpulse.operators import reporting as rp
-from townpulse.plans import ml_jobs, reference_sql, reporting_jobs, warehouse_jobs
+from townpulse.plans import ml_jobs, partner_jobs, reference_sql, reporting_jobs, warehouse_jobs
 
 
 def plain(value):
@@ -29,11 +29,11 @@ def rows(frame, columns):
     return collections.Counter(tuple(map(plain, r)) for r in frame[columns].astype(object).itertuples(index=False))
 
 
-@pytest.mark.parametrize("job", [warehouse_jobs.checked_warehouse_load, warehouse_jobs.consent_withdrawal_erasure, reporting_jobs.survey_quality_refresh])
+@pytest.mark.parametrize("job", [warehouse_jobs.checked_warehouse_load, warehouse_jobs.consent_withdrawal_erasure, reporting_jobs.survey_quality_refresh, partner_jobs.nearest_vacancy_match])
 def test_job_matches_its_sql(spark, sf01, job):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("seeker_submissions", "township_codes", "survey_quality_scores"):
+    for name in ("seeker_submissions", "township_codes", "survey_quality_scores", "employer_submissions"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(sf01, name)}.parquet')")
     want = con.execute(reference_sql.statement(job.__name__)).df()
     assert rows(job(spark, sf01).toPandas(), list(want.columns)) == rows(want, list(want.columns))
@@ -95,3 +95,16 @@ def test_exported_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
     df = spark.createDataFrame(made_up, "n int, a string, b string")
     export_csv(df, str(tmp_path / "out"))
     assert sorted(map(tuple, read_exported_csv(spark, str(tmp_path / "out"), df.schema).collect())) == made_up
+
+
+def test_training_outcomes_set_invalid_rows_aside(spark):
+    from townpulse.operators.partners import outcome_summary, training_outcomes
+
+    made_up = [("a", "soweto", "Welding", 160, 23, 10), ("b", " SOWETO", "Welding", 40, None, 5), ("c", "SOWETO", "Welding", 10, 11, 1),
+               ("d", "SOWETO", "Welding", -5, None, None), ("e", "Elsewhere", None, 0, 0, 0)]
+    table = spark.createDataFrame(made_up, "provider_id string, township string, programme_name string, enrolled_count int, completed_count int, placed_count int")
+    rows = training_outcomes(table.withColumn("survey_date", F.lit(None).cast("date")).withColumn("load_batch_id", F.lit(1)), townships(spark))
+    assert {r.provider_id: r.broken for r in rows.filter("size(broken) > 0").collect()} == {
+        "c": ["completed_le_enrolled", "completion_rate_range"], "d": ["enrolled_count_non_negative"]}
+    assert {r.township_code: tuple(r)[2:] for r in outcome_summary(rows).collect()} == {
+        "SOWETO": (2, 2, 200, 23, 15, 14.38, 43.48), None: (1, 0, 0, 0, 0, None, None)}

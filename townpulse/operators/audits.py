@@ -94,16 +94,20 @@ def check_constraints(persons: DataFrame, employment: DataFrame, surveys: DataFr
     return p.unionByName(e).unionByName(s).withColumnRenamed("name", "constraint_name")
 
 
-def check_programme_counts(programmes: DataFrame, vacancies: DataFrame) -> DataFrame:
+def programme_constraints() -> dict[str, F.Column]:
     completion = F.when(F.col("enrolled_count") != 0, F.col("completed_count") * 100.0 / F.col("enrolled_count"))
     placement = F.when(F.col("completed_count") != 0, F.col("placed_count") * 100.0 / F.col("completed_count"))
-    v = _violations(vacancies, {"open_vacancies_non_negative": F.col("open_vacancies") >= 0})
-    p = _violations(programmes, {
+    return {
         "completed_le_enrolled": F.col("completed_count") <= F.col("enrolled_count"),
         "placed_le_completed": F.col("placed_count") <= F.col("completed_count"),
         "completion_rate_range": completion.between(0, 100),
         "placement_rate_range": placement.between(0, 100),
-    })
+    }
+
+
+def check_programme_counts(programmes: DataFrame, vacancies: DataFrame) -> DataFrame:
+    v = _violations(vacancies, {"open_vacancies_non_negative": F.col("open_vacancies") >= 0})
+    p = _violations(programmes, programme_constraints())
     return v.unionByName(p).withColumnRenamed("name", "check_name")
 
 
