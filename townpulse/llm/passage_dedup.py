@@ -149,8 +149,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     texts = docs.filter("text is not null").select(F.col("doc_id").cast("long"), "text")
     units = stored(texts.mapInPandas(text_units, UNITS), "units")
     place = F.struct("doc_id", "start", "stop", "word_stop")
-    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    repeats = units.join(stored(first, "first_units"), "digest").filter(place != F.col("first")).drop("digest", "n").distinct()
+    # Most units occur once: they drop out before places are shuffled.
+    often = stored(units.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest"), "repeated_digests")
+    again = stored(units.join(often, "digest"), "repeated_units")
+    first = again.groupBy("digest").agg(F.min(place).alias("first"))
+    repeats = again.join(stored(first, "first_units"), "digest").filter(place != F.col("first")).drop("digest").distinct()
     # Within one document a repeat doesn't grow into the place that stays.
     room = F.when(F.col("doc_id") == F.col("first.doc_id"), F.greatest(F.col("word") - F.col("first.word_stop"), F.lit(0))).otherwise(2**31 - 1)
     repeats = numbered_spans(repeats.withColumn("room", room.cast("int")).withColumn("kept_id", F.col("first.doc_id")))
