@@ -51,6 +51,22 @@ def suffix_array(text: bytes) -> list[int]:
     stop = n - 1
     while stop >= 0:
         own = group[order[stop]]
+        if own == stop:
+            # Most groups hold one suffix, which moves at most one other to the end of its group.
+            s = order[own]
+            p = s - 1
+            while p >= 0 and group[p] >= own:
+                p = lower[p]
+            lower[s] = p
+            if p >= 0:
+                old = group[p]
+                end, from_ = last[old], place[p]
+                other = order[end]
+                order[end], order[from_], place[p], place[other] = p, other, end, from_
+                if end != old:
+                    last[old], last[end], group[p] = end - 1, end, end
+            stop -= 1
+            continue
         followers: dict[int, int] = defaultdict(int)
         for s in sorted(order[own : stop + 1]):
             p = s - 1
