@@ -108,3 +108,21 @@ def test_training_outcomes_set_invalid_rows_aside(spark):
         "c": ["completed_le_enrolled", "completion_rate_range"], "d": ["enrolled_count_non_negative"]}
     assert {r.township_code: tuple(r)[2:] for r in outcome_summary(rows).collect()} == {
         "SOWETO": (2, 2, 200, 23, 15, 14.38, 43.48), None: (1, 0, 0, 0, 0, None, None)}
+
+
+def test_strict_silver_keeps_one_typed_row_per_person(spark):
+    from townpulse.operators.lakehouse import STRICT_SILVER_COLUMNS, strict_silver
+
+    ids = ["8001015009087", "9001015009086", "5001015009080", "7001015009080", None]
+    changes = [{"suburb": " East ", "nqf_level": "4.0", "months_unemployed": "-3.5", "previous_job_title": " Cook", "gender": "FEMALE"},
+               {"consent_given": "maybe"}, {"township": None}, {"nqf_level": "11"}, {"nqf_level": "x", "date_of_birth": None}]
+    early = seeker_rows(spark, [{"id_number": i, "suburb": "early"} for i in ids], batch=1, received="2026-03-01 08:00:00")
+    late = seeker_rows(spark, [{"id_number": i and f" {i} ", **c} for i, c in zip(ids, changes)], batch=2, received="2026-03-02 08:00:00")
+    found = strict_silver(late.unionByName(early).unionByName(late), townships(spark))
+    assert tuple(found.columns) == STRICT_SILVER_COLUMNS and len(found.columns) == 49
+    rows = found.collect()
+    assert len(rows) == 5 and sorted(r.validation_status for r in rows) == ["REJECTED"] * 4 + ["VALID"]
+    [good] = [r for r in rows if r.validation_status == "VALID"]
+    assert (good.suburb, good.nqf_level_int, good.months_unemployed_int, good.previous_job_title, good.gender) == (" East ", 4, -3, " Cook", "Female")
+    assert (good.first_name_masked, good.gps_latitude_decimal, str(good.survey_date_date), good.has_internet_access_bool) == ("T***", -26.25, "2026-03-01", False)
+    assert not [v for r in rows for v in r if str(v).strip() in {*map(str, ids[:4]), "Person", "Made Up"}]

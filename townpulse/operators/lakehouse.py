@@ -19,6 +19,8 @@ from townpulse.functions.text import (
     first_char_mask,
     flag_three_valued,
     flag_yes_only,
+    decimal_value,
+    integer_part,
     strict_integer,
     strip,
     strip_or_null,
@@ -156,6 +158,48 @@ def silver_snapshot(silver: DataFrame) -> DataFrame:
     return silver.select(*SILVER_SNAPSHOT_COLUMNS)
 
 
+#: The published silver table in template order: form columns with the suffix of their type, text as delivered without one.
+STRICT_SILVER_COLUMNS = (
+    "respondent_id", "consent_given_bool", "consent_date_date", "first_name_masked", "last_name_masked", "id_number_hash",
+    "date_of_birth_date", "age", "gender", "nationality", "south_african_citizen_bool", "mobile_number_hash", "email_hash",
+    "whatsapp_number_hash", "township", "ward_number", "suburb", "gps_latitude_decimal", "gps_longitude_decimal",
+    "highest_qualification", "education_level_code", "field_of_study", "nqf_level_int", "digital_literacy_level",
+    "currently_employed_bool", "employment_status", "months_unemployed_int", "seeking_work_bool", "previous_job_title",
+    "previous_sector", "preferred_sector", "preferred_job_type", "has_smartphone_bool", "has_internet_access_bool",
+    "transport_mode", "willing_to_relocate_bool", "training_interest_bool", "preferred_training_area", "household_size",
+    "household_income_band", "grant_recipient_bool", "disability_status_bool", "disability_type", "available_start_date",
+    "survey_date_date", "source_channel", "validation_status", "_ingestion_timestamp", "_source_file",
+)
+#: How a suffix types a form column.
+SUFFIXES = {
+    "_bool": lambda c: flag_three_valued(c, stripped=False), "_date": parse_date, "_int": integer_part, "_decimal": decimal_value,
+    "_masked": first_char_mask, "_hash": lambda c: F.sha2(F.lower(strip(c)), 256),
+}
+
+
+def strict_silver(raw: DataFrame, township_codes: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Latest row per hashed national ID in all published columns, rejected rows included.
+
+    A row is VALID only if consent, age and township are there and right; a missing
+    NQF level passes. Raw names, identifiers and the surveyor's name are left out.
+    """
+    own = {
+        "respondent_id": strip("respondent_id"), "township": township_code("township"), "gender": F.initcap(strip("gender")),
+        "age": age_years(parse_date("date_of_birth"), as_of), "available_start_date": F.col("available_start_date"), "_ingestion_timestamp": F.col("received_at"), "_source_file": F.col("source_file"),
+    }
+
+    def typed(name: str) -> F.Column:
+        suffix = next((x for x in SUFFIXES if name.endswith(x)), None)
+        return own[name] if name in own else SUFFIXES[suffix](name.removesuffix(suffix)) if suffix else F.col(name)
+
+    columns = [typed(c).alias(c) for c in STRICT_SILVER_COLUMNS if c != "validation_status"]
+    latest = latest_by(distinct_submissions(raw).select(*columns, *[F.col(c).alias(f"_{c}") for c in SEQ_COLUMNS]), "id_number_hash", "id_number_hash", F.struct(*[f"_{c}" for c in SEQ_COLUMNS]))
+    known = F.coalesce("consent_given_bool", F.lit(False)) & F.coalesce(F.col("age").between(14, 80), F.lit(False)) & F.col("township_listed")
+    valid = known & F.coalesce(F.col("nqf_level_int").between(1, 10), F.lit(True))
+    status = F.when(valid, F.lit("VALID")).otherwise(F.lit("REJECTED"))
+    return with_listed_township(latest, township_codes, "township").withColumn("validation_status", status).select(*STRICT_SILVER_COLUMNS)
+
+
 def latest_per_person(raw: DataFrame) -> DataFrame:
     """Latest delivered row per stripped national ID; null and empty IDs form one group."""
     person = strip_or_null("id_number")

@@ -53,6 +53,12 @@ def silver_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(silver, "silver_job_seekers", os.path.join(settings.run_dir(spark, "silver"), "job_seekers"))
 
 
+def silver_strict_publish(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the full silver table under strict validation."""
+    silver = lh.strict_silver(tables.seekers(spark, tables_dir), tables.townships(spark, tables_dir), settings.as_of(spark))
+    return publish_table(silver, "silver_job_seekers_strict", out_dir or settings.run_dir(spark, "silver_strict"))
+
+
 def latest_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest delivered submission per national ID."""
     return lh.latest_per_person(tables.seekers(spark, tables_dir))
