@@ -45,3 +45,16 @@ def test_township_kpis_stream(spark):
     ingest.run_township_kpis(spark, landing, townships(spark), os.path.join(root, "out"), os.path.join(root, "cp"), b1.schema, "2026-06-30")
     got = {r["township_code"]: (r["accepted_rows"], r["unemployed_rows"]) for r in spark.read.parquet(os.path.join(root, "out")).collect()}
     assert got == {"SOWETO": (2, 1), "TEMBISA": (1, 1)}
+
+
+def test_kpis_count_late_and_repeated_rows_right(spark, tmp_path):
+    """Made-up deliveries: one far behind the newest, and one repeated months after it first came."""
+    landing = str(tmp_path / "landing")
+    first = seeker_rows(spark, [{}, {}], batch=1, received="2026-01-05 08:00:00")
+    newest = seeker_rows(spark, [{}], batch=2, received="2026-06-20 08:00:00")
+    late = seeker_rows(spark, [{"currently_employed": "yes"}], batch=3, received="2026-02-01 08:00:00")
+    for rows in (first, newest, late.unionByName(first)):
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        ingest.run_township_kpis(spark, landing, townships(spark), str(tmp_path / "out"), str(tmp_path / "cp"), first.schema, "2026-06-30")
+    row = spark.read.parquet(str(tmp_path / "out")).first()
+    assert (row.township_code, row.accepted_rows, row.unemployed_rows, str(row.last_received_at)) == ("SOWETO", 4, 3, "2026-06-20 08:00:00")

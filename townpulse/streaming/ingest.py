@@ -5,12 +5,11 @@
   were taken; ``foreachBatch`` anti-joins each micro-batch with the stored
   (load_batch_id, file_row), so a replayed or re-delivered batch adds nothing,
   and a new checkpoint over an old bronze folder loses nothing.
-* ``township_kpi_stream``: running per-township counts of accepted rows.
-  Re-delivered rows (same batch and row, same arrival time) are dropped with
-  a watermark on the *arrival* time, which keeps the de-duplication state
-  bounded; rows whose survey date is old are never dropped, because the
-  watermark does not look at survey dates. Aggregation state is one row per
-  township and lives in the checkpoint, so a restart resumes exactly.
+* ``township_kpi_stream``: running per-township counts of accepted rows. A row
+  counts once, however late it or its repetition arrives: the keys seen so far
+  are kept with the aggregates as the stream's state, on the executors' disks and
+  in the checkpoint, so a step costs no more than its own rows and a restart
+  resumes exactly.
 """
 
 from __future__ import annotations
@@ -24,6 +23,9 @@ from townpulse.functions.text import flag_two_valued, township_code
 from townpulse.operators import lakehouse as lh
 from townpulse.operators import validation as v
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -76,9 +78,9 @@ def bronze_batch_counts(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
-def township_kpi_stream(stream: DataFrame, township_codes: DataFrame, as_of: str | None = None, delay: str = "30 days") -> DataFrame:
+def township_kpi_stream(stream: DataFrame, township_codes: DataFrame, as_of: str | None = None) -> DataFrame:
     """Running accepted and unemployed rows and latest arrival per township code."""
-    distinct = stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["load_batch_id", "file_row"])
+    distinct = stream.dropDuplicates(["load_batch_id", "file_row"])
     validated = v.validate_surveys(distinct, township_codes, as_of).filter(F.col("validation_status") == "VALID")
     return validated.groupBy(township_code("township").alias("township_code")).agg(
         F.count(F.lit(1)).alias("accepted_rows"),
@@ -108,11 +110,18 @@ def run_township_kpis(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_dir)
 
-    query = (
-        kpis.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    # State on disk rather than in memory; a session that names a store keeps its own.
+    chosen = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, chosen or ON_DISK)
+    try:
+        query = (
+            kpis.writeStream.outputMode("complete")
+            .foreachBatch(publish)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        if not chosen:
+            spark.conf.unset(STATE_STORE)
