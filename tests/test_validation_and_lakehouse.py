@@ -239,3 +239,17 @@ def test_employment_facts_match_sql(spark, sf01):
         return sorted(tuple(norm(x) for x in r) for r in df.astype(object).itertuples(index=False))
 
     assert rows(got) == rows(want)
+
+
+def test_only_rows_with_a_repeated_key_are_shuffled_whole(spark, tmp_path):
+    rows = [(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (2, 1, "c"), (None, 1, "d"), (None, 1, "d"), (None, None, "e"), (2, None, "f"), (2, None, "f")]
+    spark.createDataFrame(rows, "load_batch_id long, file_row int, answer string").write.parquet(str(tmp_path / "rows.parquet"))
+    table = spark.read.parquet(str(tmp_path / "rows.parquet"))
+    expected = sorted(set(rows), key=str)
+    split = v.distinct_submissions(table, small=0)
+    assert sorted(map(tuple, split.collect()), key=str) == expected
+    assert split.filter("answer in ('a', 'c', 'e')").count() == 3
+    assert "LeftAnti" in split._jdf.queryExecution().toString()
+    # Too many repeated keys to broadcast, and a small table.
+    for other in (v.distinct_submissions(table, small=0, most=2), v.distinct_submissions(table)):
+        assert sorted(map(tuple, other.collect()), key=str) == expected
