@@ -253,3 +253,11 @@ def test_only_rows_with_a_repeated_key_are_shuffled_whole(spark, tmp_path):
     # Too many repeated keys to broadcast, and a small table.
     for other in (v.distinct_submissions(table, small=0, most=2), v.distinct_submissions(table)):
         assert sorted(map(tuple, other.collect()), key=str) == expected
+
+
+def test_latest_row_per_hash_keeps_hashes_as_text(spark):
+    first, second = "0a" * 32, "f0" * 32
+    rows = spark.createDataFrame(
+        [(first, second, 1), (first, None, 2), (None, first, 3), (None, second, 4)], "id_number_hash string, email_hash string, file_row int"
+    )
+    assert set(map(tuple, lh.latest_per_hash(rows, F.col("file_row")).collect())) == {(first, None, 2), (None, second, 4)}
